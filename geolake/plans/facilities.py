@@ -6,6 +6,8 @@ map extract is the large, growing input; the commune table is the bounded refere
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -164,25 +166,38 @@ def read_geoparquet_frame(df: DataFrame, geometry: str = "geometry") -> DataFram
     return df.withColumn("_d", decode_wkb(geometry)).withColumn("geom", as_geometry("_d")).drop("_d")
 
 
+def buffer_ring(spark: SparkSession, lon: float, lat: float, radius_m: float, sides: int = 32) -> list[tuple[float, float]]:
+    """A ``sides``-gon of ``radius_m`` around a point, built in Lambert-93 metres (one vertex due
+    east, counter-clockwise, closed) and projected back to degrees vertex by vertex."""
+    ax, ay = proj.lambert93_forward_py(lon, lat)
+    step = 2.0 * math.pi / sides
+    pts = spark.createDataFrame(
+        [(ax + radius_m * math.cos((i % sides) * step), ay + radius_m * math.sin((i % sides) * step), i) for i in range(sides + 1)],
+        "x double, y double, i int",
+    )
+    back_lon, back_lat = proj.lambert93_inverse("x", "y")
+    rows = pts.select("i", back_lon.alias("lon"), back_lat.alias("lat")).orderBy("i").collect()
+    return [(r["lon"], r["lat"]) for r in rows]
+
+
 def communes_near_by_buffer(
     spark: SparkSession, data_dir: str, anchor: str = ANCHOR_INSEE, radius_m: float = ANCHOR_RADIUS_M, sides: int = 32
 ) -> DataFrame:
     """Communes whose centroid falls in a ``sides``-gon buffer of ``radius_m`` around the anchor's
-    centroid, built in Lambert-93 metres and projected back to degrees; the boundary counts."""
+    centroid, built in Lambert-93 and projected back to degrees; the boundary counts.
+
+    The anchor's centroid is one value, read once; the buffer is a 33-vertex literal polygon, so
+    the test over all communes is a plain filter with no join.
+    """
     cc = valid_communes_with_centroids(spark, data_dir)
-    a = _anchor_centroid(cc, anchor)
-    ax, ay = proj.lambert93_forward(a["x"], a["y"])
-    step = 2.0 * 3.141592653589793 / sides
-
-    def vertex(i):
-        k = F.when(i == sides, F.lit(0)).otherwise(i)
-        vx = ax + F.lit(radius_m) * F.cos(k * step)
-        vy = ay + F.lit(radius_m) * F.sin(k * step)
-        lon, lat = proj.lambert93_inverse(vx, vy)
-        return F.struct(lon.alias("x"), lat.alias("y"))
-
-    ring = F.transform(F.sequence(F.lit(0), F.lit(sides)), vertex)
-    sel = cc.filter(geo.ring_contains_or_touches(ring, F.col("c_lon"), F.col("c_lat")))
+    a = cc.filter(F.col("insee") == anchor).select("c_lon", "c_lat").limit(1).collect()
+    if not a:
+        return cc.limit(0).select("insee", F.lower("nom").alias("name"))
+    ring = buffer_ring(spark, a[0]["c_lon"], a[0]["c_lat"], radius_m, sides)
+    ring_col = F.array(*[F.struct(F.lit(x).alias("x"), F.lit(y).alias("y")) for x, y in ring])
+    xs, ys = [x for x, _ in ring], [y for _, y in ring]
+    boxed = cc.filter(F.col("c_lon").between(min(xs), max(xs)) & F.col("c_lat").between(min(ys), max(ys)))
+    sel = boxed.filter(geo.ring_contains_or_touches(ring_col, F.col("c_lon"), F.col("c_lat")))
     return sel.select("insee", F.lower("nom").alias("name"))
 
 
@@ -200,8 +215,6 @@ def facilities_within_radius(
     """Current facilities within a radius of a point with distance_meter, nearest first."""
     fac = ent.current_facilities(_entities(spark, data_dir), amenities)
     # A plain lon/lat box around the circle is tested before the trigonometry.
-    import math
-
     d_deg = math.degrees(radius_m / geo.EARTH_RADIUS_M) * 1.001 + 1e-9
     hw = min(180.0, d_deg / max(math.cos(math.radians(min(abs(lat) + d_deg, 89.999))), 1e-9))
     boxed = fac.filter(F.col("lat").between(lat - d_deg, lat + d_deg))

@@ -17,13 +17,14 @@ import uuid
 from dataclasses import dataclass
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, WriterCommitMessage
 
 from geolake.functions import geometry as geo
-from geolake.sources.wkb import as_geometry, decode_wkb
+from geolake.sources.wkb import as_geometry, decode_wkb, decode_wkb_arrow
 
 GEOPARQUET_VERSION = "1.1.0"
 
@@ -94,10 +95,6 @@ class GeoParquetWriter(DataSourceArrowWriter):
         self.overwrite = overwrite
 
     def _geo_metadata(self, table: pa.Table) -> dict:
-        import pyarrow.compute as pc
-
-        from geolake.sources.wkb import decode_wkb_arrow
-
         decoded = decode_wkb_arrow(table.column(self.geometry).combine_chunks())
         kinds = {_KIND_NAMES.get(k, "Unknown") for k in pc.unique(decoded.field("kind").drop_null()).to_pylist()}
         verts = decoded.field("parts").flatten().flatten().flatten()
