@@ -110,52 +110,64 @@ def centroid(geom) -> Column:
     """Area-weighted planar centroid as struct<x, y>, holes subtracted whatever their winding.
 
     Coordinates are shifted to the first vertex before the shoelace sums to keep precision. A
-    geometry with zero total area falls back to the mean of its vertices.
+    geometry with zero total area falls back to the mean of its vertices. Every partial sum lives
+    in an ``aggregate`` accumulator and is finished in its finish function, so each sum is computed
+    once per ring (lambdas get no common-subexpression elimination).
     """
     g = _c(geom)
     origin = F.get(F.get(F.get(g["parts"], 0), 0), 0)
-    sx, sy = origin["x"], origin["y"]
     flagged = F.flatten(
         F.transform(g["parts"], lambda part: F.transform(part, lambda r, j: F.struct(r.alias("ring"), (j > 0).alias("hole"))))
     )
+    zero = F.lit(0.0)
+    init = F.struct(
+        zero.alias("area"), zero.alias("mx"), zero.alias("my"), zero.alias("vx"), zero.alias("vy"), F.lit(0).alias("nv"),
+        origin["x"].alias("sx"), origin["y"].alias("sy"),
+    )
+
+    def add_ring(acc, item):
+        ring = item["ring"]
+        start = F.struct(
+            acc["area"].alias("area"), acc["mx"].alias("mx"), acc["my"].alias("my"),
+            acc["vx"].alias("vx"), acc["vy"].alias("vy"), acc["nv"].alias("nv"),
+            acc["sx"].alias("sx"), acc["sy"].alias("sy"),
+            zero.alias("s"), zero.alias("ex"), zero.alias("ey"),
+            F.when(item["hole"], F.lit(-1.0)).otherwise(F.lit(1.0)).alias("sign"),
+        )
 
-    def ring_sums(ring: Column) -> Column:
-        init = F.struct(F.lit(0.0).alias("s"), F.lit(0.0).alias("mx"), F.lit(0.0).alias("my"))
+        def step(a, i):
+            p = F.get(ring, i)
+            q = F.get(ring, i + 1)
+            return F.struct(
+                a["area"].alias("area"), a["mx"].alias("mx"), a["my"].alias("my"),
+                (a["vx"] + p["x"]).alias("vx"), (a["vy"] + p["y"]).alias("vy"), (a["nv"] + 1).alias("nv"),
+                a["sx"].alias("sx"), a["sy"].alias("sy"),
+                (a["s"] + ((p["x"] - a["sx"]) * (q["y"] - a["sy"]) - (q["x"] - a["sx"]) * (p["y"] - a["sy"]))).alias("s"),
+                (a["ex"] + ((p["x"] - a["sx"]) + (q["x"] - a["sx"]))
+                 * ((p["x"] - a["sx"]) * (q["y"] - a["sy"]) - (q["x"] - a["sx"]) * (p["y"] - a["sy"]))).alias("ex"),
+                (a["ey"] + ((p["y"] - a["sy"]) + (q["y"] - a["sy"]))
+                 * ((p["x"] - a["sx"]) * (q["y"] - a["sy"]) - (q["x"] - a["sx"]) * (p["y"] - a["sy"]))).alias("ey"),
+                a["sign"].alias("sign"),
+            )
 
-        def step(acc, i):
-            a = F.get(ring, i)
-            b = F.get(ring, i + 1)
-            ax, ay = a["x"] - sx, a["y"] - sy
-            bx, by = b["x"] - sx, b["y"] - sy
-            cross = ax * by - bx * ay
+        def finish(a):
+            w = a["sign"] * F.signum(a["s"])
             return F.struct(
-                (acc["s"] + cross).alias("s"),
-                (acc["mx"] + (ax + bx) * cross).alias("mx"),
-                (acc["my"] + (ay + by) * cross).alias("my"),
+                (a["area"] + a["sign"] * F.abs(a["s"]) / 2.0).alias("area"),
+                (a["mx"] + w * a["ex"] / 6.0).alias("mx"),
+                (a["my"] + w * a["ey"] / 6.0).alias("my"),
+                a["vx"].alias("vx"), a["vy"].alias("vy"), a["nv"].alias("nv"),
+                a["sx"].alias("sx"), a["sy"].alias("sy"),
             )
 
-        return F.aggregate(_edges(ring), init, step)
+        return F.aggregate(_edges(ring), start, step, finish)
 
-    def add_ring(acc, item):
-        sums = ring_sums(item["ring"])
-        sign = F.when(item["hole"], F.lit(-1.0)).otherwise(F.lit(1.0))
-        orient = F.signum(sums["s"])
-        return F.struct(
-            (acc["area"] + sign * F.abs(sums["s"]) / 2.0).alias("area"),
-            (acc["mx"] + sign * orient * sums["mx"] / 6.0).alias("mx"),
-            (acc["my"] + sign * orient * sums["my"] / 6.0).alias("my"),
-        )
+    def result(t):
+        by_area = F.struct((t["sx"] + t["mx"] / t["area"]).alias("x"), (t["sy"] + t["my"] / t["area"]).alias("y"))
+        by_mean = F.struct((t["vx"] / t["nv"]).alias("x"), (t["vy"] / t["nv"]).alias("y"))
+        return F.when(t["area"] != 0, by_area).otherwise(by_mean)
 
-    init = F.struct(F.lit(0.0).alias("area"), F.lit(0.0).alias("mx"), F.lit(0.0).alias("my"))
-    tot = F.aggregate(flagged, init, add_ring)
-    verts = vertices(g)
-    n = F.size(verts).cast("double")
-    mean_x = F.aggregate(verts, F.lit(0.0), lambda acc, p: acc + p["x"]) / n
-    mean_y = F.aggregate(verts, F.lit(0.0), lambda acc, p: acc + p["y"]) / n
-    return F.when(
-        tot["area"] != 0,
-        F.struct((sx + tot["mx"] / tot["area"]).alias("x"), (sy + tot["my"] / tot["area"]).alias("y")),
-    ).otherwise(F.struct(mean_x.alias("x"), mean_y.alias("y")))
+    return F.aggregate(flagged, init, add_ring, result)
 
 
 def _orient(a: Column, b: Column, px: Column, py: Column) -> Column:

@@ -196,8 +196,10 @@ def knn_join(
     """
     ox, oy = origin_xy
     tx, ty = target_xy
-    tgt = targets.select(target_key, tx, ty).filter(F.col(tx).isNotNull() & F.col(ty).isNotNull())
-    remaining = origins.select(origin_key, ox, oy).filter(F.col(ox).isNotNull() & F.col(oy).isNotNull())
+    # Both inputs are read once per round; checkpointing them first keeps each round from
+    # recomputing their upstream plans (such as the latest-version aggregation of the targets).
+    tgt = targets.select(target_key, tx, ty).filter(F.col(tx).isNotNull() & F.col(ty).isNotNull()).checkpoint()
+    remaining = origins.select(origin_key, ox, oy).filter(F.col(ox).isNotNull() & F.col(oy).isNotNull()).checkpoint()
     max_r = math.pi * geo.EARTH_RADIUS_M
     if initial_radius_m is None:
         s = tgt.agg(
@@ -235,6 +237,5 @@ def knn_join(
 
 
 def _empty_knn(origins, origin_key, target_key, tgt):
-    o = origins.select(origin_key).limit(0)
-    t = tgt.select(target_key).limit(0)
-    return o.crossJoin(t).select(origin_key, F.lit(0).alias("rank"), target_key, F.lit(0.0).alias("distance_m"))
+    schema = origins.select(origin_key).schema.add("rank", "int").add(tgt.schema[target_key]).add("distance_m", "double")
+    return origins.sparkSession.createDataFrame([], schema)
