@@ -182,3 +182,17 @@ def trace_lineage(spark: SparkSession, data_dir: str, downstream_from=("zones_ra
     starts = starts.join(nodes, ["run", "start"], "left_semi")
     out = cat.trace(edges, starts)
     return out.select("start", F.col("run").alias("direction"), "table", "depth")
+
+
+#: The exact-name column lookup, as SQL over the dictionary tables.
+FIND_COLUMNS_SQL = """
+SELECT DISTINCT var AS name, "table", 'lake.geo_db.geography.' || "table" || '.' || var AS fqn
+FROM dictionary_columns WHERE var IN ('geometry', 'insee', 'location')
+"""
+
+#: Table lineage edges whose two tables exist in the dictionary, as SQL.
+TABLE_LINEAGE_SQL = """
+SELECT DISTINCT 'lake.geo_db.geography.' || src_tab_name AS from_fqn, 'lake.geo_db.geography.' || dest_tab_name AS to_fqn
+FROM lineage_mappings
+WHERE src_tab_name IN (SELECT "table" FROM dictionary_tables) AND dest_tab_name IN (SELECT "table" FROM dictionary_tables)
+"""

@@ -137,3 +137,13 @@ def profile_report(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     target = out_dir or work_dir(spark, "profile_report")
     rep.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
+
+
+#: The exact numeric summary as SQL: linear-interpolation quartiles and sample deviation.
+NUMERIC_SUMMARY_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS \"column\", stat, value FROM ("
+    f"SELECT count({c})::DOUBLE AS count, avg({c})::DOUBLE AS mean, stddev_samp({c})::DOUBLE AS stddev, min({c})::DOUBLE AS min, "
+    f"quantile_cont({c}, 0.25)::DOUBLE AS q25, quantile_cont({c}, 0.5)::DOUBLE AS q50, quantile_cont({c}, 0.75)::DOUBLE AS q75, "
+    f"max({c})::DOUBLE AS max FROM census_persons) UNPIVOT INCLUDE NULLS (value FOR stat IN (count, mean, stddev, min, q25, q50, q75, max))"
+    for c in CENSUS_NUMERIC
+)

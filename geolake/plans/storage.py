@@ -156,3 +156,24 @@ def storage_footprint(spark: SparkSession, data_dir: str, out_dir: str | None =
     stats = spark.createDataFrame(results, "format string, rows bigint, files bigint, bytes bigint, write_seconds double")
     stats.write.mode("overwrite").parquet(f"{root}/_timings")
     return stats.select("format", "rows", "files", "bytes")
+
+
+#: Rows and non-NULL values per column of the map extract, as SQL.
+ENTITY_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS \"column\", count(*) AS rows, count({c}) AS non_null FROM osm_entities"
+    for c in ("id", "type", "latitude", "longitude", "nodes", "relations", "tags", "info")
+)
+
+#: Current visible nodes in web Mercator, as SQL (latest version per id by window).
+REPROJECT_TO_MERCATOR_SQL = """
+WITH ranked AS (
+  SELECT id, type, latitude, longitude, info.visible AS visible,
+         row_number() OVER (PARTITION BY id ORDER BY info.version DESC) AS rn
+  FROM osm_entities
+)
+SELECT id,
+       CASE WHEN abs(latitude) <= 85.06 THEN 6378137.0 * radians(longitude) END AS x,
+       CASE WHEN abs(latitude) <= 85.06 THEN 6378137.0 * ln(tan(pi() / 4 + radians(latitude) / 2)) END AS y
+FROM ranked
+WHERE rn = 1 AND type = 0 AND visible AND latitude IS NOT NULL AND longitude IS NOT NULL
+"""
