@@ -27,7 +27,11 @@ def latest_rows(entities: DataFrame, payload: dict[str, Column]) -> DataFrame:
     aggregate with a map-side partial step instead of sorting the whole table.
     """
     version = F.col("info.version")
-    aggs = [F.max(version).alias("version")] + [F.max_by(c, version).alias(name) for name, c in payload.items()]
+    # Version in the high 32 bits, a hash of the row in the low 32 bits: every column picks the
+    # same row even when different rows share a version, whatever the input order.
+    tie = F.hash(F.col("type"), F.col("latitude"), F.col("longitude"), F.col("info")).cast("long") + F.lit(2147483648)
+    order = version.cast("long") * F.lit(4294967296) + tie
+    aggs = [F.max(version).alias("version")] + [F.max_by(c, order).alias(name) for name, c in payload.items()]
     return entities.groupBy("id").agg(*aggs)
 
 
