@@ -94,14 +94,20 @@ class GeoParquetWriter(DataSourceArrowWriter):
         self.job = options.get("job_id") or uuid.uuid4().hex
         self.overwrite = overwrite
 
-    def _geo_metadata(self, table: pa.Table) -> dict:
-        decoded = decode_wkb_arrow(table.column(self.geometry).combine_chunks())
-        kinds = {_KIND_NAMES.get(k, "Unknown") for k in pc.unique(decoded.field("kind").drop_null()).to_pylist()}
+    def _batch_stats(self, batch: pa.RecordBatch, kinds: set, box: list) -> None:
+        """Fold one batch's geometry types and bounding box into the running footer values."""
+        decoded = decode_wkb_arrow(batch.column(batch.schema.get_field_index(self.geometry)))
+        kinds.update(_KIND_NAMES.get(k, "Unknown") for k in pc.unique(decoded.field("kind").drop_null()).to_pylist())
         verts = decoded.field("parts").flatten().flatten().flatten()
-        box = [float("inf"), float("inf"), float("-inf"), float("-inf")]
         if len(verts):
             xs, ys = pc.min_max(verts.field("x")), pc.min_max(verts.field("y"))
-            box = [xs["min"].as_py(), ys["min"].as_py(), xs["max"].as_py(), ys["max"].as_py()]
+            if xs["min"].as_py() is not None:
+                box[0] = min(box[0], xs["min"].as_py())
+                box[1] = min(box[1], ys["min"].as_py())
+                box[2] = max(box[2], xs["max"].as_py())
+                box[3] = max(box[3], ys["max"].as_py())
+
+    def _geo_metadata(self, kinds: set, box: list) -> dict:
         col = {"encoding": "WKB", "geometry_types": sorted(kinds)}
         if self.srid == 4326:
             col["crs"] = EPSG_4326_PROJJSON
@@ -114,24 +120,35 @@ class GeoParquetWriter(DataSourceArrowWriter):
         return {"version": GEOPARQUET_VERSION, "primary_column": self.geometry, "columns": {self.geometry: col}}
 
     def write(self, iterator):
+        """Stream the task's batches into one file; footer statistics accumulate batch by batch,
+        so memory stays at one batch whatever the partition size."""
         from pyspark import TaskContext
 
         ctx = TaskContext.get()
         pid = ctx.partitionId() if ctx else 0
         attempt = uuid.uuid4().hex[:8]
-        batches = list(iterator)
-        if not batches:
-            return _Written("", "", 0)
-        table = pa.Table.from_batches(batches)
-        meta = dict(table.schema.metadata or {})
-        meta[b"geo"] = json.dumps(self._geo_metadata(table)).encode()
-        table = table.replace_schema_metadata(meta)
         filesystem, base = _fs_and_path(self.path)
         name = f"part-{pid:05d}-{self.job}.parquet"
         temp = f"{base}/_temporary/{self.job}/{attempt}-{name}"
-        filesystem.create_dir(f"{base}/_temporary/{self.job}", recursive=True)
-        pq.write_table(table, temp, filesystem=filesystem, compression=self.compression)
-        return _Written(temp, f"{base}/{name}", table.num_rows)
+        writer = None
+        rows = 0
+        kinds: set = set()
+        box = [float("inf"), float("inf"), float("-inf"), float("-inf")]
+        try:
+            for batch in iterator:
+                if writer is None:
+                    filesystem.create_dir(f"{base}/_temporary/{self.job}", recursive=True)
+                    writer = pq.ParquetWriter(temp, batch.schema, filesystem=filesystem, compression=self.compression)
+                self._batch_stats(batch, kinds, box)
+                writer.write_batch(batch)
+                rows += batch.num_rows
+            if writer is None:
+                return _Written("", "", 0)
+            writer.add_key_value_metadata({"geo": json.dumps(self._geo_metadata(kinds, box))})
+        finally:
+            if writer is not None:
+                writer.close()
+        return _Written(temp, f"{base}/{name}", rows)
 
     def commit(self, messages):
         filesystem, base = _fs_and_path(self.path)
