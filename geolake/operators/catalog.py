@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from geolake.session import ensure_checkpoint_dir
+
 #: Default dotted prefix of the lake's tables: service.database.schema.
 DEFAULT_PREFIX = "lake.geo_db.geography"
 
@@ -334,6 +336,7 @@ def trace(edges: DataFrame, starts: DataFrame, max_depth: int | None = None) ->
     the edges and drops nodes already seen (anti-join), so cycles end. The frontier and the visited
     set are checkpointed each round to keep the plan small. Output: run, start, table, depth.
     """
+    ensure_checkpoint_dir(starts.sparkSession)
     visited = starts.select("run", "start", F.col("start").alias("table"), F.lit(0).alias("depth")).checkpoint()
     frontier = visited
     depth = 0

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geolake.functions import geometry as geo
+from geolake.session import ensure_checkpoint_dir
 
 #: Default upper bound, in bytes, for broadcasting the replicated side of a join.
 BROADCAST_LIMIT_BYTES = 256 * 1024 * 1024
@@ -196,6 +197,7 @@ def knn_join(
     """
     ox, oy = origin_xy
     tx, ty = target_xy
+    ensure_checkpoint_dir(origins.sparkSession)
     # Both inputs are read once per round; checkpointing them first keeps each round from
     # recomputing their upstream plans (such as the latest-version aggregation of the targets).
     tgt = targets.select(target_key, tx, ty).filter(F.col(tx).isNotNull() & F.col(ty).isNotNull()).checkpoint()
