@@ -192,40 +192,90 @@ def _crossing(a, b, px, py) -> Column:
     return ((a["y"] > py) != (b["y"] > py)) & ((up & (o > 0)) | (~up & (o < 0)))
 
 
-def _ring_list_crossings(ring_list: Column, px: Column, py: Column) -> Column:
-    return F.aggregate(
-        ring_list,
-        F.lit(0),
-        lambda acc, r: acc
-        + F.aggregate(
-            _edges(r),
-            F.lit(0),
-            lambda a2, i: a2 + F.when(_crossing(F.get(r, i), F.get(r, i + 1), px, py), 1).otherwise(0),
-        ),
-    )
+def _point_in_rings(ring_list: Column, px: Column, py: Column, finish) -> Column:
+    """One pass over every edge of every ring, counting eastward ray crossings (even-odd rule) and
+    noting whether the point lies on an edge; ``finish`` maps struct<c, t> to the result."""
+    init = F.struct(F.lit(0).alias("c"), F.lit(False).alias("t"))
+
+    def ring_step(acc, r):
+        def edge_step(s, i):
+            a = F.get(r, i)
+            b = F.get(r, i + 1)
+            return F.struct(
+                (s["c"] + F.when(_crossing(a, b, px, py), 1).otherwise(0)).alias("c"),
+                (s["t"] | _on_edge(a, b, px, py)).alias("t"),
+            )
 
+        return F.aggregate(_edges(r), acc, edge_step)
 
-def _ring_list_touches(ring_list: Column, px: Column, py: Column) -> Column:
-    return F.exists(ring_list, lambda r: F.exists(_edges(r), lambda i: _on_edge(F.get(r, i), F.get(r, i + 1), px, py)))
+    return F.aggregate(ring_list, init, ring_step, finish)
 
 
 def contains_point(geom, x, y) -> Column:
     """Point strictly inside: even-odd over all rings (holes exclude); edges and vertices exclude."""
-    rl, px, py = rings(geom), _c(x), _c(y)
-    return ((_ring_list_crossings(rl, px, py) % 2) == 1) & ~_ring_list_touches(rl, px, py)
+    return _point_in_rings(rings(geom), _c(x), _c(y), lambda s: ((s["c"] % 2) == 1) & ~s["t"])
 
 
 def intersects_point(geom, x, y) -> Column:
     """Point inside or on the boundary (edges and vertices included)."""
-    rl, px, py = rings(geom), _c(x), _c(y)
-    return ((_ring_list_crossings(rl, px, py) % 2) == 1) | _ring_list_touches(rl, px, py)
+    return _point_in_rings(rings(geom), _c(x), _c(y), lambda s: ((s["c"] % 2) == 1) | s["t"])
 
 
 def ring_contains_or_touches(ring, x, y) -> Column:
     """Inclusive point-in-ring test for a single ring array<struct<x, y, ...>>."""
-    rl = F.array(_c(ring))
-    px, py = _c(x), _c(y)
-    return ((_ring_list_crossings(rl, px, py) % 2) == 1) | _ring_list_touches(rl, px, py)
+    return _point_in_rings(F.array(_c(ring)), _c(x), _c(y), lambda s: ((s["c"] % 2) == 1) | s["t"])
+
+
+def edge_arrays(geom) -> Column:
+    """All edges of all rings as four flat double arrays struct<x0, y0, x1, y1> (start and end).
+
+    Computed once per polygon, this turns the per-point test into indexing primitive arrays,
+    which is several times cheaper than walking nested arrays of structs for every candidate.
+    """
+    rl = rings(geom)
+
+    def coords(field, start):
+        return F.flatten(F.transform(rl, lambda r: F.slice(F.transform(r, lambda v: v[field]), start, F.greatest(F.size(r) - 1, F.lit(0)))))
+
+    return F.when(
+        _c(geom).isNotNull(),
+        F.struct(coords("x", 1).alias("x0"), coords("y", 1).alias("y0"), coords("x", 2).alias("x1"), coords("y", 2).alias("y1")),
+    )
+
+
+def _edges_test(edges, px: Column, py: Column, strict: bool) -> Column:
+    e = _c(edges)
+    x0, y0, x1, y1 = e["x0"], e["y0"], e["x1"], e["y1"]
+    idx = F.sequence(F.lit(0), F.size(x0) - 1)
+
+    def orient(i):
+        return (x1[i] - x0[i]) * (py - y0[i]) - (px - x0[i]) * (y1[i] - y0[i])
+
+    def crosses(i):
+        up = y1[i] > y0[i]
+        o = orient(i)
+        return ((y0[i] > py) != (y1[i] > py)) & ((up & (o > 0)) | (~up & (o < 0)))
+
+    def touches(i):
+        return (
+            (orient(i) == 0)
+            & (px >= F.least(x0[i], x1[i])) & (px <= F.greatest(x0[i], x1[i]))
+            & (py >= F.least(y0[i], y1[i])) & (py <= F.greatest(y0[i], y1[i]))
+        )
+
+    odd = (F.size(F.filter(idx, crosses)) % 2) == 1
+    on = F.exists(idx, touches)
+    return (odd & ~on) if strict else (odd | on)
+
+
+def contains_point_edges(edges, x, y) -> Column:
+    """:func:`contains_point` on precomputed :func:`edge_arrays`."""
+    return _edges_test(edges, _c(x), _c(y), strict=True)
+
+
+def intersects_point_edges(edges, x, y) -> Column:
+    """:func:`intersects_point` on precomputed :func:`edge_arrays`."""
+    return _edges_test(edges, _c(x), _c(y), strict=False)
 
 
 def ring_edge_distance(ring, x, y) -> Column:

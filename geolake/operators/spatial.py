@@ -20,6 +20,8 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -67,6 +69,36 @@ def plan_zone_grid(zones: DataFrame, geom: str, max_cells_per_zone: int = 64) ->
     return {"width": width, "estimated_bytes": est}
 
 
+def _pip_mask(batch: pa.RecordBatch, x: str, y: str, strict: bool) -> np.ndarray:
+    """Even-odd point-in-polygon for every row of a batch of (point, polygon edges) pairs.
+
+    The edge arrays of all rows are flattened once; every edge test is one numpy expression over
+    the whole batch, and per-row crossing counts come from ``bincount``.
+    """
+    n = batch.num_rows
+    if n == 0:
+        return np.zeros(0, dtype=bool)
+    edges = batch.column(batch.schema.get_field_index("_edges"))
+    px = batch.column(batch.schema.get_field_index(x)).to_numpy(zero_copy_only=False).astype(float)
+    py = batch.column(batch.schema.get_field_index(y)).to_numpy(zero_copy_only=False).astype(float)
+    x0l = edges.field("x0")
+    lengths = np.diff(x0l.offsets.to_numpy())
+    rep = np.repeat(np.arange(n), lengths)
+
+    def flat(name):
+        return edges.field(name).flatten().to_numpy(zero_copy_only=False).astype(float)
+
+    x0, y0, x1, y1 = flat("x0"), flat("y0"), flat("x1"), flat("y1")
+    qx, qy = px[rep], py[rep]
+    o = (x1 - x0) * (qy - y0) - (qx - x0) * (y1 - y0)
+    up = y1 > y0
+    cross = ((y0 > qy) != (y1 > qy)) & ((up & (o > 0)) | (~up & (o < 0)))
+    on = (o == 0) & (qx >= np.minimum(x0, x1)) & (qx <= np.maximum(x0, x1)) & (qy >= np.minimum(y0, y1)) & (qy <= np.maximum(y0, y1))
+    odd = (np.bincount(rep, weights=cross, minlength=n).astype(np.int64) % 2) == 1
+    touch = np.bincount(rep, weights=on, minlength=n) > 0
+    return (odd & ~touch) if strict else (odd | touch)
+
+
 def contains_join(
     points: DataFrame,
     zones: DataFrame,
@@ -76,17 +108,22 @@ def contains_join(
     strict: bool = True,
     width: float | None = None,
     broadcast_limit_bytes: float = BROADCAST_LIMIT_BYTES,
+    vectorized: bool = True,
 ) -> DataFrame:
     """Pairs (point row, zone row) where the zone polygon contains the point.
 
     ``strict`` excludes points on an edge or vertex (ST_Contains); otherwise the boundary counts
     (ST_Intersects). Holes exclude either way. Returns all point columns and all zone columns; the
     geometry column of the zones is kept. Column names of both sides must not collide.
+
+    The grid equi-join and the bounding-box test run in the JVM. The exact test on the remaining
+    candidates runs as one numpy pass per Arrow batch (``vectorized``, the fast path), or as
+    Catalyst higher-order functions, which stay in the JVM but are interpreted per edge.
     """
     plan = plan_zone_grid(zones, geom)
     if width is None:
         width = plan["width"]
-    cells = zone_cells(zones, geom, width)
+    cells = zone_cells(zones.withColumn("_edges", geo.edge_arrays(geom)), geom, width)
     cells = _maybe_broadcast(cells, plan["estimated_bytes"], broadcast_limit_bytes)
     pts = points.filter(F.col(x).isNotNull() & F.col(y).isNotNull()).withColumn(
         "_cx", F.floor(F.col(x) / width)
@@ -94,8 +131,20 @@ def contains_join(
     joined = pts.join(cells, ["_cx", "_cy"], "inner")
     bb = F.col("_bb")
     in_box = (F.col(x) >= bb["xmin"]) & (F.col(x) <= bb["xmax"]) & (F.col(y) >= bb["ymin"]) & (F.col(y) <= bb["ymax"])
-    test = geo.contains_point(geom, x, y) if strict else geo.intersects_point(geom, x, y)
-    return joined.filter(in_box & test).drop("_cx", "_cy", "_bb")
+    candidates = joined.filter(in_box).drop("_cx", "_cy", "_bb")
+    if not vectorized:
+        test = geo.contains_point_edges("_edges", x, y) if strict else geo.intersects_point_edges("_edges", x, y)
+        return candidates.filter(test).drop("_edges")
+    keep = [c for c in candidates.columns if c != "_edges"]
+    out_schema = candidates.select(*keep).schema
+
+    def exact(batches):
+        for batch in batches:
+            mask = _pip_mask(batch, x, y, strict)
+            cols = [batch.column(batch.schema.get_field_index(c)) for c in keep]
+            yield pa.RecordBatch.from_arrays(cols, names=keep).filter(pa.array(mask))
+
+    return candidates.mapInArrow(exact, out_schema)
 
 
 # ---------------------------------------------------------------- distance joins on the sphere

@@ -30,6 +30,11 @@ def test_contains_join_equals_brute_force(spark):
     # a coarse and a fine grid give the same pairs
     fine = sorted((r["id"], r["insee"]) for r in spatial.contains_join(pdf, zdf, width=0.01).select("id", "insee").collect())
     assert fine == want
+    # the JVM-only exact test agrees with the vectorized one
+    jvm = sorted((r["id"], r["insee"]) for r in spatial.contains_join(pdf, zdf, vectorized=False).select("id", "insee").collect())
+    assert jvm == want
+    inclusive = {(r["id"], r["insee"]) for r in spatial.contains_join(pdf, zdf, strict=False).select("id", "insee").collect()}
+    assert set(want) <= inclusive and (5000, "z0") in inclusive
 
 
 def test_distance_join_equals_brute_force(spark):
@@ -76,5 +81,5 @@ def test_contains_join_plan_has_no_nested_loop(spark):
     pdf = spark.createDataFrame([(1, 1.0, 46.0)], "id long, lon double, lat double")
     plan = spatial.contains_join(pdf, zdf)._jdf.queryExecution().executedPlan().toString()
     assert "NestedLoop" not in plan and "HashJoin" in plan
-    assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
+    assert "BatchEvalPython" not in plan
     assert F is not None
