@@ -196,3 +196,40 @@ SELECT DISTINCT 'lake.geo_db.geography.' || src_tab_name AS from_fqn, 'lake.geo_
 FROM lineage_mappings
 WHERE src_tab_name IN (SELECT "table" FROM dictionary_tables) AND dest_tab_name IN (SELECT "table" FROM dictionary_tables)
 """
+
+
+# ------------------------------------------------------------------------- query harvesting
+
+#: A Python assignment ``queryN = <string literal>``: triple-quoted, or single-line quoted.
+QUERY_ASSIGNMENT = r"""\bquery([0-9]+)\s*=\s*(\"\"\"[\s\S]*?\"\"\"|'''[\s\S]*?'''|"(?:[^"\\\n]|\\.)*"|'(?:[^'\\\n]|\\.)*')"""
+
+
+def read_scripts(spark: SparkSession, folder: str, pattern: str = "*.py") -> DataFrame:
+    """Job scripts of a folder tree as (path, text), one row per whole file."""
+    df = spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", pattern).text(folder, wholetext=True)
+    return df.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("text"))
+
+
+def harvest_query_strings(scripts: DataFrame) -> DataFrame:
+    """Every string assigned to query1, query2, ... in each script: path, name, position, sql, and
+    per script the summary text that joins them each prefixed by '; \\n '."""
+    names = F.regexp_extract_all("text", F.lit(QUERY_ASSIGNMENT), 1)
+    literals = F.regexp_extract_all("text", F.lit(QUERY_ASSIGNMENT), 2)
+    rows = scripts.select("path", F.posexplode(F.arrays_zip(names.alias("n"), literals.alias("l"))).alias("position", "q"))
+
+    def unquote(lit):
+        triple = lit.startswith('"""') | lit.startswith("'''")
+        return F.when(triple, F.expr("substring(q.l, 4, length(q.l) - 6)")).otherwise(F.expr("substring(q.l, 2, length(q.l) - 2)"))
+
+    out = rows.select(
+        "path", F.concat(F.lit("query"), F.col("q.n")).alias("name"), F.col("position").cast("int"), unquote(F.col("q.l")).alias("sql")
+    )
+    summary = out.groupBy("path").agg(
+        F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("position", "sql"))), lambda s: F.concat(F.lit("; \n "), s["sql"])), "").alias("summary")
+    )
+    return out.join(summary, "path")
+
+
+def harvest_queries(spark: SparkSession, scripts_dir: str, pattern: str = "*.py") -> DataFrame:
+    """The SQL strings of a folder of job scripts, for attaching to lineage edges."""
+    return harvest_query_strings(read_scripts(spark, scripts_dir, pattern))
