@@ -125,13 +125,15 @@ def enrich_routes(
 ) -> DataFrame:
     """Call the provider once per distinct missing pair and append the raw responses to the store.
 
-    Returns the new responses. The store starts as a copy of the stored responses, so a rerun sees
-    the new answers and requests nothing twice.
+    Returns the new responses. A new store starts as a copy of the stored responses; a rerun on the
+    same store sees every earlier answer and requests nothing twice.
     """
     provider = provider or straight_line_provider()
     store = store_dir or work_dir(spark, "route_store")
-    responses = read_table(spark, data_dir, "route_responses")
-    responses.write.mode("append").parquet(store)
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(f"{store}/_SUCCESS")
+    if not marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker):
+        read_table(spark, data_dir, "route_responses").write.mode("append").parquet(store)
     known = spark.read.parquet(store)
     todo = missing_pairs(known, _destinations(spark, data_dir))
     stamp = datetime.now(timezone.utc).replace(tzinfo=None)
@@ -154,7 +156,8 @@ def enrich_routes(
             )
 
     schema = "origin_id bigint, origin_lon double, origin_lat double, dest_insee string, requested_at timestamp, status int, body string"
-    new = todo.repartition("origin_id").mapInPandas(call_batches, schema)
+    # Calls are independent per pair: spread them evenly rather than by origin.
+    new = todo.repartition(int(spark.conf.get("spark.sql.shuffle.partitions"))).mapInPandas(call_batches, schema)
     new_dir = f"{store}/_batch={stamp.strftime('%Y%m%dT%H%M%S%f')}"
     new.write.mode("overwrite").parquet(new_dir)
     fresh = spark.read.parquet(new_dir)
