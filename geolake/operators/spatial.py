@@ -99,6 +99,39 @@ def _pip_mask(batch: pa.RecordBatch, x: str, y: str, strict: bool) -> np.ndarray
     return (odd & ~touch) if strict else (odd | touch)
 
 
+def ring_distances(batch: pa.RecordBatch, x: str, y: str, ring: str) -> np.ndarray:
+    """Planar distance from each row's point to its ring: 0 inside or on the ring, else the
+    distance to the nearest edge; one numpy pass over all edges of the batch."""
+    n = batch.num_rows
+    if n == 0:
+        return np.zeros(0)
+    rings = batch.column(batch.schema.get_field_index(ring))
+    px = batch.column(batch.schema.get_field_index(x)).to_numpy(zero_copy_only=False).astype(float)
+    py = batch.column(batch.schema.get_field_index(y)).to_numpy(zero_copy_only=False).astype(float)
+    offsets = rings.offsets.to_numpy()
+    verts = rings.flatten()
+    vx = verts.field("x").to_numpy(zero_copy_only=False).astype(float)
+    vy = verts.field("y").to_numpy(zero_copy_only=False).astype(float)
+    lengths = np.diff(offsets)
+    n_edges = np.maximum(lengths - 1, 0)
+    starts = np.concatenate([np.arange(o, o + k) for o, k in zip(offsets[:-1], n_edges)]) if n_edges.sum() else np.zeros(0, int)
+    rep = np.repeat(np.arange(n), n_edges)
+    x0, y0, x1, y1 = vx[starts], vy[starts], vx[starts + 1], vy[starts + 1]
+    qx, qy = px[rep], py[rep]
+    o = (x1 - x0) * (qy - y0) - (qx - x0) * (y1 - y0)
+    up = y1 > y0
+    cross = ((y0 > qy) != (y1 > qy)) & ((up & (o > 0)) | (~up & (o < 0)))
+    dx, dy = x1 - x0, y1 - y0
+    len2 = dx * dx + dy * dy
+    t = np.where(len2 > 0, ((qx - x0) * dx + (qy - y0) * dy) / np.where(len2 > 0, len2, 1.0), 0.0)
+    t = np.clip(t, 0.0, 1.0)
+    d = np.hypot(qx - (x0 + t * dx), qy - (y0 + t * dy))
+    inside = (np.bincount(rep, weights=cross, minlength=n).astype(np.int64) % 2) == 1
+    nearest = np.full(n, np.inf)
+    np.minimum.at(nearest, rep, d)
+    return np.where(inside | (nearest == 0), 0.0, nearest)
+
+
 def contains_join(
     points: DataFrame,
     zones: DataFrame,
