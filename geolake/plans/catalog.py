@@ -233,3 +233,60 @@ def harvest_query_strings(scripts: DataFrame) -> DataFrame:
 def harvest_queries(spark: SparkSession, scripts_dir: str, pattern: str = "*.py") -> DataFrame:
     """The SQL strings of a folder of job scripts, for attaching to lineage edges."""
     return harvest_query_strings(read_scripts(spark, scripts_dir, pattern))
+
+
+#: Canonical type of every dictionary column row, as SQL (the same lookup as ``TYPE_NAMES``).
+NORMALIZE_COLUMN_TYPES_SQL = (
+    'SELECT "table", var, var_type, CASE WHEN var_type IS NULL THEN NULL WHEN var_type = \'\' THEN \'STRING\' '
+    "ELSE coalesce(CASE lower(var_type) "
+    + " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in cat.TYPE_NAMES.items())
+    + " END, 'UNKNOWN') END AS data_type FROM dictionary_columns"
+)
+
+#: Length, precision and display name of every dictionary column row, as SQL.
+NORMALIZE_COLUMN_SIZES_SQL = r"""
+WITH s AS (
+  SELECT "table", var, var_size, var_type, strpos(var_size, ',') > 0 AS has_comma,
+         CASE WHEN strpos(var_size, ',') > 0 THEN split_part(var_size, ',', 1) ELSE var_size END AS a,
+         CASE WHEN strpos(var_size, ',') > 0 THEN substr(var_size, strpos(var_size, ',') + 1) END AS b
+  FROM dictionary_columns
+), t AS (
+  SELECT *, CASE WHEN var_size IS NULL OR var_size = '' THEN NULL
+                 WHEN regexp_full_match(a, '\s*[-+]?[0-9]+\s*') THEN TRY_CAST(trim(a) AS INTEGER) END AS length
+  FROM s
+), u AS (
+  SELECT *, CASE WHEN length IS NULL OR NOT has_comma THEN NULL
+                 WHEN regexp_full_match(b, '\s*[-+]?[0-9]+\s*') THEN TRY_CAST(trim(b) AS INTEGER) END AS precision
+  FROM t
+)
+SELECT "table", var, var_size, length, precision,
+       CASE WHEN var_type IS NULL THEN NULL
+            WHEN coalesce(length, 0) <> 0 AND coalesce(precision, 0) <> 0
+              THEN lower(var_type) || '(' || length || ',' || precision || ')'
+            WHEN coalesce(length, 0) <> 0 THEN lower(var_type) || '(' || length || ')'
+            ELSE lower(var_type) END AS display
+FROM u
+"""
+
+#: Column lineage groups, as SQL.
+COLUMN_LINEAGE_SQL = """
+SELECT 'lake.geo_db.geography.' || src_tab_name AS from_table_fqn,
+       'lake.geo_db.geography.' || dest_tab_name AS to_table_fqn,
+       'lake.geo_db.geography.' || dest_tab_name || '.' || dest_col_name AS to_column_fqn,
+       list_sort(list(DISTINCT 'lake.geo_db.geography.' || src_tab_name || '.' || src_col_name)) AS from_column_fqns
+FROM lineage_mappings
+WHERE src_tab_name IN (SELECT "table" FROM dictionary_tables) AND dest_tab_name IN (SELECT "table" FROM dictionary_tables)
+GROUP BY src_tab_name, dest_tab_name, dest_col_name
+"""
+
+#: Lineage edges with their scripts, column count and description, as SQL.
+ANNOTATE_LINEAGE_SQL = """
+SELECT 'lake.geo_db.geography.' || src_tab_name AS from_fqn,
+       'lake.geo_db.geography.' || dest_tab_name AS to_fqn,
+       coalesce(list_sort(list(DISTINCT ref_code) FILTER (WHERE ref_code IS NOT NULL)), []) AS ref_codes,
+       count(DISTINCT dest_col_name) AS n_columns,
+       'from ' || src_tab_name || ' to ' || dest_tab_name AS description
+FROM lineage_mappings
+WHERE src_tab_name IN (SELECT "table" FROM dictionary_tables) AND dest_tab_name IN (SELECT "table" FROM dictionary_tables)
+GROUP BY src_tab_name, dest_tab_name
+"""

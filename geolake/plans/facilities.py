@@ -250,3 +250,22 @@ def communes_within_distance(spark: SparkSession, data_dir: str, radius_m: float
     fac = ent.current_facilities(_entities(spark, data_dir), ent.CARE_AMENITIES).select("id", "lon", "lat")
     pairs = spatial.distance_join(fac, cc, radius_m)
     return pairs.select("id", "insee", "distance_m")
+
+
+#: Current facilities within 15 km of (3.0, 46.3), as SQL (great circle on the mean sphere).
+FACILITIES_WITHIN_RADIUS_SQL = """
+WITH ranked AS (
+  SELECT id, type, latitude, longitude, tags, info.visible AS visible,
+         row_number() OVER (PARTITION BY id ORDER BY info.version DESC) AS rn
+  FROM osm_entities
+), f AS (
+  SELECT id, tags['amenity'] AS amenity, tags['name'] AS name,
+         2 * 6371008.7714 * asin(sqrt(least(greatest(
+           pow(sin(radians(latitude - 46.3) / 2), 2)
+           + cos(radians(46.3)) * cos(radians(latitude)) * pow(sin(radians(longitude - 3.0) / 2), 2), 0.0), 1.0))) AS distance_meter
+  FROM ranked
+  WHERE rn = 1 AND type = 0 AND visible AND latitude IS NOT NULL AND longitude IS NOT NULL
+    AND tags['amenity'] IN ('hospital', 'clinic', 'doctors')
+)
+SELECT id, amenity, name, distance_meter FROM f WHERE distance_meter <= 15000
+"""

@@ -147,3 +147,64 @@ NUMERIC_SUMMARY_SQL = "\nUNION ALL\n".join(
     f"max({c})::DOUBLE AS max FROM census_persons) UNPIVOT INCLUDE NULLS (value FOR stat IN (count, mean, stddev, min, q25, q50, q75, max))"
     for c in CENSUS_NUMERIC
 )
+
+_CENSUS_COLUMNS = (
+    "age", "workclass", "fnlwgt", "education", "education_num", "marital_status", "occupation", "relationship",
+    "race", "sex", "capital_gain", "capital_loss", "hours_per_week", "native_country", "income",
+)
+_CENSUS_TEXT = tuple(c for c in _CENSUS_COLUMNS if c not in CENSUS_NUMERIC)
+_PAIRS_SQL = " UNION ALL ".join(f"SELECT '{c}' AS \"column\", CAST({c} AS VARCHAR) AS value FROM census_persons" for c in _CENSUS_COLUMNS)
+
+#: The ten most frequent values of every census column, as SQL.
+VALUE_DISTRIBUTION_SQL = f"""
+WITH p AS ({_PAIRS_SQL}), c AS (
+  SELECT "column", value, count(*) AS n FROM p WHERE value IS NOT NULL GROUP BY "column", value
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY "column" ORDER BY n DESC, value ASC) AS rank FROM c
+)
+SELECT "column", value, n, n / (SELECT count(*) FROM census_persons) AS share, rank FROM r WHERE rank <= 10
+"""
+
+#: Type, NULLs and exact distinct count of every census column, as SQL.
+NULLS_AND_CARDINALITY_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS \"column\", '{'int' if c in CENSUS_NUMERIC else 'string'}' AS type, count(*) AS rows, "
+    f"count(*) - count({c}) AS nulls, (count(*) - count({c})) / count(*) AS null_share, count(DISTINCT {c}) AS distinct "
+    "FROM census_persons"
+    for c in _CENSUS_COLUMNS
+)
+
+#: Text lengths of the census string columns and the note and name tags, as SQL.
+LENGTH_PROFILE_SQL = " UNION ALL ".join(
+    [f"SELECT 'census_persons' AS \"table\", '{c}' AS \"column\", count({c}) AS n, min(length({c})) AS min_len, "
+     f"max(length({c})) AS max_len, avg(length({c})) AS mean_len FROM census_persons" for c in _CENSUS_TEXT]
+    + [f"SELECT 'osm_entities', 'tags.{k}', count(tags['{k}']), min(length(tags['{k}'])), max(length(tags['{k}'])), "
+       f"avg(length(tags['{k}'])) FROM osm_entities" for k in ("note", "name")]
+)
+
+#: Character-shape masks of the census text columns, as SQL.
+PATTERN_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS \"column\", translate({c}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789', "
+    f"'{'A' * 26}{'a' * 26}{'9' * 10}') AS mask, count(*) AS n, min({c}) AS example "
+    f"FROM census_persons WHERE {c} IS NOT NULL GROUP BY 2"
+    for c in _CENSUS_TEXT
+)
+
+#: Key tests of the candidate column sets, as SQL (NULL equals NULL in DISTINCT).
+DUPLICATES_AND_KEYS_SQL = " UNION ALL ".join(
+    f"SELECT '{label}' AS columns, count(*) AS rows, (SELECT count(*) FROM (SELECT DISTINCT {cols} FROM census_persons)) AS distinct, "
+    f"count(*) - (SELECT count(*) FROM (SELECT DISTINCT {cols} FROM census_persons)) AS duplicate_rows, "
+    f"count(*) = (SELECT count(*) FROM (SELECT DISTINCT {cols} FROM census_persons)) AS is_key FROM census_persons"
+    for label, cols in (
+        ("*", "*"), ("age,fnlwgt", "age, fnlwgt"),
+        ("fnlwgt,education,occupation,hours_per_week", "fnlwgt, education, occupation, hours_per_week"), ("fnlwgt", "fnlwgt"),
+    )
+)
+
+#: Functional dependency tests, as SQL.
+DEPENDENCIES_SQL = " UNION ALL ".join(
+    f"""SELECT '{a}' AS a, '{b}' AS b, count(*) AS groups, sum(n_a - m_a) AS violations,
+       sum(n_a - m_a) / sum(n_a) AS violation_share, sum(n_a - m_a) = 0 AS holds
+FROM (SELECT x, sum(n) AS n_a, max(n) AS m_a FROM (
+        SELECT {a} AS x, {b} AS y, count(*) AS n FROM census_persons WHERE {a} IS NOT NULL GROUP BY 1, 2) GROUP BY x)"""
+    for a, b in (("education", "education_num"), ("education_num", "education"), ("relationship", "sex"))
+)

@@ -21,7 +21,9 @@ from geolake.functions.geometry import haversine_py
 from geolake.plans.communes import valid_communes_with_centroids
 from geolake.session import read_table, work_dir
 
-_ROUTES_SCHEMA = "struct<code:string, routes:array<struct<distance:double, duration:double>>>"
+# Durations are read as exact decimals so that "seconds / 60, halves to even" rounds the decimal
+# quotient itself (27807.9 s is 463.465 min, which rounds to 463.46), not its binary neighbour.
+_ROUTES_SCHEMA = "struct<code:string, routes:array<struct<distance:double, duration:decimal(38,9)>>>"
 
 
 def parse_route(body: Column) -> Column:
@@ -35,7 +37,7 @@ def parse_route(body: Column) -> Column:
     status = F.when(has, F.lit("ok")).when(valid, F.lit("no_route")).otherwise(F.lit("failed"))
     return F.struct(
         F.when(has, first["distance"]).alias("distance_m"),
-        F.when(has, F.bround(first["duration"] / 60.0, 2)).alias("duration_min"),
+        F.when(has, F.bround(first["duration"] / F.lit(60).cast("decimal(2,0)"), 2).cast("double")).alias("duration_min"),
         status.alias("status"),
     )
 
@@ -163,3 +165,25 @@ def enrich_routes(
     fresh = spark.read.parquet(new_dir)
     fresh.write.mode("append").parquet(store)
     return fresh
+
+
+#: Parsed routing responses, as SQL (first route; minutes to 2 places, halves to even, computed
+#: exactly: the duration in units of 1e-9 s divided by 6e8 gives hundredths of a minute).
+ROUTE_METRICS_SQL = """
+WITH p AS (
+  SELECT origin_id, dest_insee, requested_at, coalesce(json_valid(body), false) AS valid,
+         CASE WHEN json_valid(body) THEN coalesce(json_array_length(body, '$.routes'), 0) ELSE 0 END AS n_routes,
+         CASE WHEN json_valid(body) THEN TRY_CAST(json_extract(body, '$.routes[0].distance') AS DOUBLE) END AS distance,
+         CASE WHEN json_valid(body)
+              THEN CAST(TRY_CAST(json_extract_string(body, '$.routes[0].duration') AS DECIMAL(38, 9)) * 1000000000 AS HUGEINT) END AS dur_n
+  FROM route_responses
+), q AS (
+  SELECT *, dur_n // 600000000 AS whole, dur_n % 600000000 AS rest FROM p
+)
+SELECT origin_id, dest_insee, requested_at,
+       CASE WHEN valid AND n_routes > 0 THEN distance END AS distance_m,
+       CASE WHEN valid AND n_routes > 0 THEN
+         (whole + CASE WHEN 2 * rest > 600000000 THEN 1 WHEN 2 * rest = 600000000 THEN whole % 2 ELSE 0 END) / 100.0 END AS duration_min,
+       CASE WHEN valid AND n_routes > 0 THEN 'ok' WHEN valid THEN 'no_route' ELSE 'failed' END AS status
+FROM q
+"""

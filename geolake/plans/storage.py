@@ -177,3 +177,29 @@ SELECT id,
 FROM ranked
 WHERE rn = 1 AND type = 0 AND visible AND latitude IS NOT NULL AND longitude IS NOT NULL
 """
+
+#: Every stored row of the requested ids, as SQL.
+ENTITY_DETAILS_SQL = """
+SELECT id, type, latitude, longitude, info.version AS version, info.visible AS visible, tags
+FROM osm_entities WHERE id IN (1, 2, 3, 17, 4242)
+"""
+
+#: The amenity tag of every stored row with the sentinel, as SQL.
+BACKFILL_AMENITY_TAG_SQL = """
+SELECT id, info.version AS version,
+       CASE WHEN tags IS NULL OR NOT map_contains(tags, 'amenity') THEN 'Raté' ELSE nullif(tags['amenity'], '') END AS amenity
+FROM osm_entities
+"""
+
+#: Current visible nodes inside the window, as SQL.
+NODES_IN_WINDOW_SQL = """
+WITH ranked AS (
+  SELECT id, type, latitude, longitude, tags, info.visible AS visible,
+         row_number() OVER (PARTITION BY id ORDER BY info.version DESC) AS rn
+  FROM osm_entities
+)
+SELECT id, longitude AS lon, latitude AS lat, tags['amenity'] AS amenity
+FROM ranked
+WHERE rn = 1 AND type = 0 AND visible AND latitude IS NOT NULL AND longitude IS NOT NULL
+  AND longitude BETWEEN 2.9 AND 3.1 AND latitude BETWEEN 46.2 AND 46.4
+"""
