@@ -290,3 +290,57 @@ FROM lineage_mappings
 WHERE src_tab_name IN (SELECT "table" FROM dictionary_tables) AND dest_tab_name IN (SELECT "table" FROM dictionary_tables)
 GROUP BY src_tab_name, dest_tab_name
 """
+
+#: Tables downstream of 'zones_raw' and upstream of 'facilities_per_zone' with least depth, as SQL.
+TRACE_LINEAGE_SQL = """
+WITH RECURSIVE e AS (
+  SELECT DISTINCT 'downstream' AS direction, src_tab_name AS a, dest_tab_name AS b FROM lineage_mappings
+  UNION ALL
+  SELECT DISTINCT 'upstream', dest_tab_name, src_tab_name FROM lineage_mappings
+), s(direction, start) AS (VALUES ('downstream', 'zones_raw'), ('upstream', 'facilities_per_zone')),
+walk(direction, start, tbl, depth) AS (
+  SELECT s.direction, s.start, e.b, 1 FROM s JOIN e ON e.direction = s.direction AND e.a = s.start
+  UNION
+  SELECT w.direction, w.start, e.b, w.depth + 1 FROM walk w JOIN e ON e.direction = w.direction AND e.a = w.tbl
+  WHERE w.depth < (SELECT count(*) FROM e)
+)
+SELECT start, direction, tbl AS "table", CAST(min(depth) AS INTEGER) AS depth
+FROM walk WHERE tbl <> start GROUP BY start, direction, tbl
+"""
+
+#: Columns linked to glossary terms by name or listed variable, as SQL.
+GLOSSARY_LINKS_SQL = """
+WITH t AS (SELECT DISTINCT nomenclature, variables_liees FROM nomenclatures),
+c AS (
+  SELECT nomenclature AS term, nomenclature AS var, true AS by_name FROM t
+  UNION ALL
+  SELECT nomenclature, trim(item), false FROM (
+    SELECT nomenclature, unnest(string_split(trim(replace(variables_liees, '"', '')), ',')) AS item FROM t
+    WHERE variables_liees IS NOT NULL AND trim(replace(variables_liees, '"', '')) <> 'Aucune variable liée')
+  WHERE trim(item) <> '' AND trim(item) <> 'Aucune variable liée'
+), cols AS (
+  SELECT DISTINCT "table", var FROM dictionary_columns WHERE "table" IN (SELECT "table" FROM dictionary_tables)
+)
+SELECT term, 'lake.geo_db.geography.' || cols."table" || '.' || cols.var AS column_fqn,
+       CASE WHEN bool_or(by_name) THEN 'name' ELSE 'linked' END AS matched_by
+FROM c JOIN cols ON cols.var = c.var GROUP BY term, cols."table", cols.var
+"""
+
+#: The entity tree of the dictionary (columns numbered by name within their table), as SQL.
+BUILD_CATALOG_ENTITIES_SQL = """
+WITH t AS (
+  SELECT "table", arg_max(description, (creation, description IS NOT NULL, description)) AS description
+  FROM dictionary_tables GROUP BY "table"
+), c AS (
+  SELECT "table", var, arg_max((description, var_type), (creation, description IS NOT NULL, description, var_type IS NOT NULL, var_type)) AS w
+  FROM dictionary_columns WHERE "table" IN (SELECT "table" FROM dictionary_tables) GROUP BY "table", var
+)
+SELECT 'service' AS kind, 'lake' AS fqn, NULL AS parent_fqn, 'lake' AS name, NULL AS description, NULL AS data_type, NULL AS ordinal
+UNION ALL SELECT 'database', 'lake.geo_db', 'lake', 'geo_db', NULL, NULL, NULL
+UNION ALL SELECT 'schema', 'lake.geo_db.geography', 'lake.geo_db', 'geography', NULL, NULL, NULL
+UNION ALL SELECT 'table', 'lake.geo_db.geography.' || "table", 'lake.geo_db.geography', "table", description, NULL, NULL FROM t
+UNION ALL SELECT 'column', 'lake.geo_db.geography.' || "table" || '.' || var, 'lake.geo_db.geography.' || "table", var, w[1],
+  CASE WHEN w[2] IS NULL THEN NULL WHEN w[2] = '' THEN 'STRING' ELSE coalesce(CASE lower(w[2]) """ + " ".join(
+    f"WHEN '{k}' THEN '{v}'" for k, v in cat.TYPE_NAMES.items()) + """ END, 'UNKNOWN') END,
+  CAST(row_number() OVER (PARTITION BY "table" ORDER BY var) AS INTEGER) FROM c
+"""

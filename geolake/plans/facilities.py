@@ -269,3 +269,11 @@ WITH ranked AS (
 )
 SELECT id, amenity, name, distance_meter FROM f WHERE distance_meter <= 15000
 """
+
+#: Current hospitals and clinics as points, as SQL.
+CLEAN_FACILITY_POINTS_SQL = """
+SELECT id, tags, longitude AS lon, latitude AS lat
+FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY info.version DESC) AS rn FROM osm_entities)
+WHERE rn = 1 AND type = 0 AND info.visible AND latitude IS NOT NULL AND longitude IS NOT NULL
+  AND tags['amenity'] IN ('hospital', 'clinic')
+"""

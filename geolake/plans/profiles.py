@@ -208,3 +208,35 @@ FROM (SELECT x, sum(n) AS n_a, max(n) AS m_a FROM (
         SELECT {a} AS x, {b} AS y, count(*) AS n FROM census_persons WHERE {a} IS NOT NULL GROUP BY 1, 2) GROUP BY x)"""
     for a, b in (("education", "education_num"), ("education_num", "education"), ("relationship", "sex"))
 )
+
+#: Pearson correlation of every pair of numeric columns (a < b), as SQL.
+CORRELATIONS_SQL = " UNION ALL ".join(
+    f"""SELECT '{a}' AS a, '{b}' AS b, count(*) FILTER (WHERE {a} IS NOT NULL AND {b} IS NOT NULL) AS n,
+       CASE WHEN count(*) FILTER (WHERE {a} IS NOT NULL AND {b} IS NOT NULL) < 2 THEN NULL
+            WHEN stddev_samp({a}) FILTER (WHERE {b} IS NOT NULL) = 0 OR stddev_samp({b}) FILTER (WHERE {a} IS NOT NULL) = 0 THEN NULL
+            ELSE greatest(-1.0, least(1.0, corr({a}, {b}))) END AS r FROM census_persons"""
+    for i, a in enumerate(sorted(CENSUS_NUMERIC)) for b in sorted(CENSUS_NUMERIC)[i + 1:]
+)
+
+#: Tukey-fence outlier counts, as SQL.
+OUTLIER_PROFILE_SQL = " UNION ALL ".join(
+    f"""SELECT '{c}' AS "column", q1, q3, q1 - 1.5 * (q3 - q1) AS low, q3 + 1.5 * (q3 - q1) AS high,
+       (SELECT count(*) FROM census_persons WHERE {c} < q1 - 1.5 * (q3 - q1)) AS n_low,
+       (SELECT count(*) FROM census_persons WHERE {c} > q3 + 1.5 * (q3 - q1)) AS n_high
+FROM (SELECT quantile_cont({c}, 0.25) AS q1, quantile_cont({c}, 0.75) AS q3 FROM census_persons)"""
+    for c in CENSUS_NUMERIC
+)
+
+#: Orphan references and match rates, as SQL.
+REFERENTIAL_INTEGRITY_SQL = " UNION ALL ".join(
+    f"""SELECT '{name}' AS "check", count(*) AS child_rows, count(*) FILTER (WHERE v NOT IN (SELECT p FROM (SELECT {pcol} AS p FROM {ptab}) WHERE p IS NOT NULL)) AS orphans,
+       count(DISTINCT v) FILTER (WHERE v NOT IN (SELECT p FROM (SELECT {pcol} AS p FROM {ptab}) WHERE p IS NOT NULL)) AS distinct_orphans,
+       CASE WHEN count(*) > 0 THEN 1 - count(*) FILTER (WHERE v NOT IN (SELECT p FROM (SELECT {pcol} AS p FROM {ptab}) WHERE p IS NOT NULL)) / count(*) END AS match_rate
+FROM (SELECT {ccol} AS v FROM {ctab}) WHERE v IS NOT NULL"""
+    for name, ctab, ccol, ptab, pcol in (
+        ("route_responses.dest_insee -> communes.insee", "route_responses", "dest_insee", "communes", "insee"),
+        ("osm_entities.nodes -> osm_entities.id", "osm_entities", "unnest(nodes)", "osm_entities", "id"),
+        ("dictionary_columns.table -> dictionary_tables.table", "dictionary_columns", '"table"', "dictionary_tables", '"table"'),
+        ("lineage_mappings.dest_tab_name -> dictionary_tables.table", "lineage_mappings", "dest_tab_name", "dictionary_tables", '"table"'),
+    )
+)

@@ -187,3 +187,15 @@ SELECT origin_id, dest_insee, requested_at,
        CASE WHEN valid AND n_routes > 0 THEN 'ok' WHEN valid THEN 'no_route' ELSE 'failed' END AS status
 FROM q
 """
+
+#: Latest successful response per origin and commune (ties to the shorter distance), as SQL.
+ROUTE_TIMES_TO_COMMUNES_SQL = f"""
+WITH m AS ({ROUTE_METRICS_SQL}), ok AS (
+  SELECT * FROM m WHERE status = 'ok' AND dest_insee IN (SELECT insee FROM communes)
+), best AS (
+  SELECT origin_id, dest_insee, arg_max((distance_m, duration_min, requested_at), (requested_at, -distance_m)) AS b
+  FROM ok GROUP BY origin_id, dest_insee
+)
+SELECT origin_id, dest_insee AS insee, c.nom AS name, b[1] AS distance_m, b[2] AS duration_min, b[3] AS requested_at
+FROM best JOIN communes c ON c.insee = best.dest_insee
+"""

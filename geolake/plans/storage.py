@@ -203,3 +203,10 @@ FROM ranked
 WHERE rn = 1 AND type = 0 AND visible AND latitude IS NOT NULL AND longitude IS NOT NULL
   AND longitude BETWEEN 2.9 AND 3.1 AND latitude BETWEEN 46.2 AND 46.4
 """
+
+#: The current snapshot (one visible highest-version row per id), as SQL.
+LATEST_ENTITY_VERSIONS_SQL = """
+SELECT id, type, latitude, longitude, tags, nodes, info.version AS version, info.timestamp AS timestamp, info.uid AS uid
+FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY info.version DESC) AS rn FROM osm_entities)
+WHERE rn = 1 AND info.visible
+"""
