@@ -344,3 +344,58 @@ UNION ALL SELECT 'column', 'lake.geo_db.geography.' || "table" || '.' || var, 'l
     f"WHEN '{k}' THEN '{v}'" for k, v in cat.TYPE_NAMES.items()) + """ END, 'UNKNOWN') END,
   CAST(row_number() OVER (PARTITION BY "table" ORDER BY var) AS INTEGER) FROM c
 """
+
+
+def _entities_sql(where: str = "TRUE") -> str:
+    """The entity tree of the dictionary rows matching ``where`` (columns need their table in the
+    same rows), as SQL; the winning row of a name has the latest creation, then the greatest
+    description (NULL lowest)."""
+    types = " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in cat.TYPE_NAMES.items())
+    return f"""
+WITH tr AS (SELECT * FROM dictionary_tables WHERE {where}),
+cr AS (SELECT * FROM dictionary_columns WHERE {where} AND "table" IN (SELECT "table" FROM tr)),
+t AS (
+  SELECT "table", arg_max((description, suppression), (creation, description IS NOT NULL, description, suppression IS NOT NULL, suppression)) AS w
+  FROM tr GROUP BY "table"
+), c AS (
+  SELECT "table", var, arg_max((description, var_type), (creation, description IS NOT NULL, description, var_type IS NOT NULL, var_type)) AS w
+  FROM cr GROUP BY "table", var
+)
+SELECT 'service' AS kind, 'lake' AS fqn, NULL AS parent_fqn, 'lake' AS name, NULL AS description, NULL AS data_type,
+       NULL AS ordinal, NULL AS suppression
+UNION ALL SELECT 'database', 'lake.geo_db', 'lake', 'geo_db', NULL, NULL, NULL, NULL
+UNION ALL SELECT 'schema', 'lake.geo_db.geography', 'lake.geo_db', 'geography', NULL, NULL, NULL, NULL
+UNION ALL SELECT 'table', 'lake.geo_db.geography.' || "table", 'lake.geo_db.geography', "table", w[1], NULL, NULL, w[2] FROM t
+UNION ALL SELECT 'column', 'lake.geo_db.geography.' || "table" || '.' || var, 'lake.geo_db.geography.' || "table", var, w[1],
+  CASE WHEN w[2] IS NULL THEN NULL WHEN w[2] = '' THEN 'STRING' ELSE coalesce(CASE lower(w[2]) {types} END, 'UNKNOWN') END,
+  CAST(row_number() OVER (PARTITION BY "table" ORDER BY var) AS INTEGER), NULL FROM c
+"""
+
+
+#: Suppressed tables and everything under them, with their root, as SQL.
+DELETE_CATALOG_SUBTREES_SQL = f"""
+WITH e AS ({_entities_sql()}), roots AS (SELECT fqn AS root_fqn FROM e WHERE kind = 'table' AND suppression IS NOT NULL)
+SELECT kind, fqn, min(root_fqn) AS root_fqn FROM e JOIN roots ON e.fqn = roots.root_fqn OR starts_with(e.fqn, roots.root_fqn || '.')
+GROUP BY kind, fqn
+"""
+
+#: Entities of rows created after 2023 merged into those of earlier rows, as SQL.
+UPSERT_CATALOG_ENTITIES_SQL = f"""
+WITH old AS ({_entities_sql("creation <= 2023")}), new AS ({_entities_sql("creation > 2023")})
+SELECT kind, fqn, description, data_type, 'kept' AS action FROM old WHERE (kind, fqn) NOT IN (SELECT (kind, fqn) FROM new)
+UNION ALL
+SELECT kind, fqn, description, data_type,
+       CASE WHEN (kind, fqn) IN (SELECT (kind, fqn) FROM old) THEN 'replaced' ELSE 'inserted' END FROM new
+"""
+
+#: The 20 tables and columns matching most search keywords, as SQL.
+SEARCH_CATALOG_SQL = f"""
+WITH e AS ({_entities_sql()}), s AS (
+  SELECT fqn, kind, CAST(len(list_intersect(
+           list_distinct(regexp_split_to_array(lower(name) || ' ' || lower(coalesce(description, '')), '[^\\p{{L}}\\p{{Nd}}]+')),
+           ['zones', 'exposure', 'geometry', 'insee'])) AS INTEGER) AS score
+  FROM e WHERE kind IN ('table', 'column')
+)
+SELECT fqn, kind, score, CAST(row_number() OVER (ORDER BY score DESC, fqn ASC) AS INTEGER) AS rank
+FROM s WHERE score > 0 ORDER BY score DESC, fqn ASC LIMIT 20
+"""

@@ -240,3 +240,41 @@ FROM (SELECT {ccol} AS v FROM {ctab}) WHERE v IS NOT NULL"""
         ("lineage_mappings.dest_tab_name -> dictionary_tables.table", "lineage_mappings", "dest_tab_name", "dictionary_tables", '"table"'),
     )
 )
+
+_FK_COLUMNS = (
+    ("communes.insee", "communes", "insee"), ("route_responses.dest_insee", "route_responses", "dest_insee"),
+    ("dictionary_tables.table", "dictionary_tables", '"table"'), ("dictionary_columns.table", "dictionary_columns", '"table"'),
+    ("dictionary_columns.nomencalure", "dictionary_columns", "nomencalure"),
+    ("lineage_mappings.src_tab_name", "lineage_mappings", "src_tab_name"),
+    ("lineage_mappings.dest_tab_name", "lineage_mappings", "dest_tab_name"),
+    ("nomenclatures.nomenclature", "nomenclatures", "nomenclature"),
+)
+
+#: Value containment between key-like columns of different tables, as SQL.
+FOREIGN_KEY_CANDIDATES_SQL = "WITH v AS (" + " UNION ".join(
+    f"SELECT DISTINCT '{n}' AS col, CAST({c} AS VARCHAR) AS v FROM {t} WHERE {c} IS NOT NULL AND CAST({c} AS VARCHAR) <> ''"
+    for n, t, c in _FK_COLUMNS
+) + """)
+SELECT c.col AS child, p.col AS parent, (SELECT count(*) FROM v WHERE v.col = c.col) AS child_distinct,
+       (SELECT count(*) FROM v x WHERE x.col = c.col AND x.v IN (SELECT v FROM v y WHERE y.col = p.col)) AS matched,
+       CASE WHEN (SELECT count(*) FROM v WHERE v.col = c.col) > 0 THEN
+         (SELECT count(*) FROM v x WHERE x.col = c.col AND x.v IN (SELECT v FROM v y WHERE y.col = p.col))
+         / (SELECT count(*) FROM v WHERE v.col = c.col) END AS containment
+FROM (SELECT DISTINCT col FROM (VALUES """ + ", ".join(f"('{n}')" for n, _, _ in _FK_COLUMNS) + """) t(col)) c,
+     (SELECT DISTINCT col FROM (VALUES """ + ", ".join(f"('{n}')" for n, _, _ in _FK_COLUMNS) + """) t(col)) p
+WHERE split_part(c.col, '.', 1) <> split_part(p.col, '.', 1)
+"""
+
+#: The per-column profile of the census extract, as SQL.
+PROFILE_REPORT_SQL = " UNION ALL ".join(
+    f"""SELECT '{c}' AS "column", '{'int' if c in CENSUS_NUMERIC else 'string'}' AS type, count(*) AS rows,
+       count(*) - count({c}) AS nulls, count(DISTINCT {c}) AS distinct,
+       {f'CAST(min({c}) AS DOUBLE), CAST(max({c}) AS DOUBLE), avg({c}), stddev_samp({c})' if c in CENSUS_NUMERIC else 'NULL, NULL, NULL, NULL'},
+       {'NULL, NULL' if c in CENSUS_NUMERIC else f'min(length({c})), max(length({c}))'},
+       (SELECT v FROM (SELECT CAST({c} AS VARCHAR) AS v, count(*) AS k FROM census_persons WHERE {c} IS NOT NULL GROUP BY 1)
+        ORDER BY k DESC, v ASC LIMIT 1) AS top_value,
+       (SELECT k FROM (SELECT CAST({c} AS VARCHAR) AS v, count(*) AS k FROM census_persons WHERE {c} IS NOT NULL GROUP BY 1)
+        ORDER BY k DESC, v ASC LIMIT 1) AS top_n
+FROM census_persons"""
+    for c in _CENSUS_COLUMNS
+)
