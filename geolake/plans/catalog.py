@@ -399,3 +399,12 @@ WITH e AS ({_entities_sql()}), s AS (
 SELECT fqn, kind, score, CAST(row_number() OVER (ORDER BY score DESC, fqn ASC) AS INTEGER) AS rank
 FROM s WHERE score > 0 ORDER BY score DESC, fqn ASC LIMIT 20
 """
+
+#: Valid lineage edges with their column groups and scripts, as SQL.
+LINEAGE_PUBLISH_SQL = f"""
+WITH g AS ({COLUMN_LINEAGE_SQL}), a AS ({ANNOTATE_LINEAGE_SQL})
+SELECT a.from_fqn, a.to_fqn,
+       list_sort(list({{'to_column_fqn': g.to_column_fqn, 'from_column_fqns': g.from_column_fqns}})) AS columns, a.ref_codes
+FROM a JOIN g ON g.from_table_fqn = a.from_fqn AND g.to_table_fqn = a.to_fqn
+GROUP BY a.from_fqn, a.to_fqn, a.ref_codes
+"""

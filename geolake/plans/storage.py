@@ -210,3 +210,21 @@ SELECT id, type, latitude, longitude, tags, nodes, info.version AS version, info
 FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY info.version DESC) AS rn FROM osm_entities)
 WHERE rn = 1 AND info.visible
 """
+
+
+def _lambert93_sql() -> tuple[str, str]:
+    """EPSG:2154 x and y of (longitude, latitude) as SQL, with the conic's constants."""
+    from geolake.functions.projections import _L93 as c
+
+    t = f"(tan(pi() / 4 - radians(latitude) / 2) / pow((1 - {c.e!r} * sin(radians(latitude))) / (1 + {c.e!r} * sin(radians(latitude))), {c.e / 2!r}))"
+    rho = f"({c.a * c.F!r} * pow({t}, {c.n!r}))"
+    theta = f"({c.n!r} * (radians(longitude) - {c.lon0!r}))"
+    return f"{c.x0!r} + {rho} * sin({theta})", f"{c.y0 + c.rho0!r} - {rho} * cos({theta})"
+
+
+#: Current visible nodes in Lambert-93, as SQL.
+REPROJECT_TO_LAMBERT_SQL = f"""
+SELECT id, {_lambert93_sql()[0]} AS x, {_lambert93_sql()[1]} AS y
+FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY info.version DESC) AS rn FROM osm_entities)
+WHERE rn = 1 AND type = 0 AND info.visible AND latitude IS NOT NULL AND longitude IS NOT NULL
+"""
