@@ -83,3 +83,11 @@ def test_contains_join_plan_has_no_nested_loop(spark):
     assert "NestedLoop" not in plan and "HashJoin" in plan
     assert "BatchEvalPython" not in plan
     assert F is not None
+
+
+def test_top_k_limits_each_group_before_the_shuffle(spark):
+    pairs = spark.range(1000).select((F.col("id") % 3).alias("o"), F.col("id").alias("t"), (F.col("id") * 7 % 101).alias("distance_m"))
+    top = spatial.top_k(pairs, ["o"], [F.col("distance_m"), F.col("t")], 3)
+    plan = top._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+    assert top.count() == 9
