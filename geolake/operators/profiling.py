@@ -26,10 +26,6 @@ def string_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
 
 
-def _q(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
 def _stack(one_row: DataFrame, entries: list[tuple[str, ...]], names: str) -> DataFrame:
     """Unpivot a one-row frame: entries are tuples of SQL expressions, one tuple per output row."""
     n = len(entries)

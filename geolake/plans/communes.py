@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geolake.functions import geometry as geo
-from geolake.session import read_table, table_path, work_dir
+from geolake.session import table_path, work_dir
 from geolake.sources.geoparquet import read_geoparquet
 
 
@@ -72,8 +72,3 @@ def decode_commune_geometry(spark: SparkSession, data_dir: str, anomaly_dir: str
         F.lit("communes").alias("dataset"), "insee", F.col("status").alias("rule")
     ).write.mode("overwrite").parquet(target)
     return out
-
-
-def raw_communes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The commune table as stored (no decoding)."""
-    return read_table(spark, data_dir, "communes")

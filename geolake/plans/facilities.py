@@ -18,7 +18,8 @@ from geolake.operators import spatial
 from geolake.plans.communes import load_communes, valid_communes_with_centroids
 from geolake.session import read_table, work_dir
 from geolake.sources.geoparquet import read_geoparquet, write_geoparquet
-from geolake.sources.wkb import encode_wkb
+from geolake.sources.texts import geojson_feature
+from geolake.sources.wkb import as_geometry, decode_wkb, encode_wkb
 
 #: The anchor commune of the facility jobs and the radius of the neighbourhood around it.
 ANCHOR_INSEE = "94999"
@@ -130,8 +131,6 @@ def facility_count_near_anchor(spark: SparkSession, data_dir: str, out_dir: str
         covering=None,
     )
     facilities = spark.read.parquet(f"{root}/facilities").select("id", "location")
-    from geolake.sources.wkb import decode_wkb
-
     pts = facilities.withColumn("_p", decode_wkb("location")).select(
         "id", F.col("_p.parts")[0][0][0]["x"].alias("lon"), F.col("_p.parts")[0][0][0]["y"].alias("lat")
     )
@@ -145,8 +144,6 @@ def facility_count_near_anchor(spark: SparkSession, data_dir: str, out_dir: str
 def facility_count_geojson_layer(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The facility counts around the anchor as GeoJSON Features, one per line, in EPSG:4326."""
     counts = facility_count_near_anchor(spark, data_dir)
-    from geolake.sources.texts import geojson_feature
-
     dec = read_geoparquet_frame(counts)
     out = dec.select(
         "insee",
@@ -161,8 +158,6 @@ def facility_count_geojson_layer(spark: SparkSession, data_dir: str, out_dir: st
 
 def read_geoparquet_frame(df: DataFrame, geometry: str = "geometry") -> DataFrame:
     """Add the decoded ``geom`` struct to a frame holding WKB."""
-    from geolake.sources.wkb import as_geometry, decode_wkb
-
     return df.withColumn("_d", decode_wkb(geometry)).withColumn("geom", as_geometry("_d")).drop("_d")
 
 

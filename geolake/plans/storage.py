@@ -214,8 +214,7 @@ WHERE rn = 1 AND info.visible
 
 def _lambert93_sql() -> tuple[str, str]:
     """EPSG:2154 x and y of (longitude, latitude) as SQL, with the conic's constants."""
-    from geolake.functions.projections import _L93 as c
-
+    c = proj._L93
     t = f"(tan(pi() / 4 - radians(latitude) / 2) / pow((1 - {c.e!r} * sin(radians(latitude))) / (1 + {c.e!r} * sin(radians(latitude))), {c.e / 2!r}))"
     rho = f"({c.a * c.F!r} * pow({t}, {c.n!r}))"
     theta = f"({c.n!r} * (radians(longitude) - {c.lon0!r}))"

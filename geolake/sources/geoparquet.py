@@ -23,7 +23,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, WriterCommitMessage
 
-from geolake.functions import geometry as geo
 from geolake.sources.wkb import as_geometry, decode_wkb, decode_wkb_arrow
 
 GEOPARQUET_VERSION = "1.1.0"
@@ -286,8 +285,3 @@ def geoparquet_inventory(spark: SparkSession, path: str) -> DataFrame:
         "covering string, num_rows bigint, bbox array<double>"
     )
     return files.select("path").mapInArrow(read_footers, schema)
-
-
-def bbox_column(geom_col: str = "geom") -> F.Column:
-    """The covering struct<xmin, ymin, xmax, ymax> of a decoded geometry column."""
-    return geo.bbox(geom_col)

@@ -4,7 +4,6 @@ import math
 import os
 import struct
 
-import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
