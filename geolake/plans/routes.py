@@ -18,9 +18,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geolake.functions.geometry import haversine_py
+from geolake.operators.spatial import BROADCAST_LIMIT_BYTES
 from geolake.plans.communes import valid_communes_with_centroids
 from geolake.session import read_table, work_dir
 
+#: Bytes per destination row (commune code and two doubles) when sizing its broadcast.
+_DEST_ROW_BYTES = 64
+
 # Durations are read as exact decimals so that "seconds / 60, halves to even" rounds the decimal
 # quotient itself (27807.9 s is 463.465 min, which rounds to 463.46), not its binary neighbour.
 _ROUTES_SCHEMA = "struct<code:string, routes:array<struct<distance:double, duration:decimal(38,9)>>>"
@@ -56,23 +60,39 @@ def route_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.orderBy(F.col("distance_m").asc_nulls_last(), "origin_id", "dest_insee", "requested_at")
 
 
+def _commune_bound(spark: SparkSession, data_dir: str) -> int:
+    """Stored commune rows: an upper bound on the destinations, read from the Parquet footers."""
+    return read_table(spark, data_dir, "communes").count()
+
+
 def _destinations(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid_communes_with_centroids(spark, data_dir).select(
         "insee", F.col("c_lon").alias("dest_lon"), F.col("c_lat").alias("dest_lat")
     )
 
 
-def missing_pairs(responses: DataFrame, destinations: DataFrame) -> DataFrame:
+def missing_pairs(
+    responses: DataFrame,
+    destinations: DataFrame,
+    destinations_bound: int | None = None,
+    broadcast_limit_bytes: float = BROADCAST_LIMIT_BYTES,
+) -> DataFrame:
     """Every origin paired with every destination, minus the pairs with an 'ok' response.
 
-    The pairing is by definition a product of the two lists; the destination list (communes) is
-    the bounded side and is broadcast, so origins are never shuffled for it.
+    The pairing is by definition a product of the two lists. The destination list (communes) is
+    broadcast when its row count (``destinations_bound``, an upper bound, or counted here) times a
+    row size fits ``broadcast_limit_bytes``, so origins are never shuffled for it; beyond that the
+    product is left to a partitioned cartesian join.
     """
+    if destinations_bound is None:
+        destinations_bound = destinations.count()
+    if destinations_bound * _DEST_ROW_BYTES <= broadcast_limit_bytes:
+        destinations = F.broadcast(destinations)
     origins = responses.select("origin_id", "origin_lon", "origin_lat").distinct()
     served = _parsed(responses).filter(F.col("_r.status") == "ok").select(
         "origin_id", F.col("dest_insee").alias("insee")
     ).distinct()
-    pairs = origins.crossJoin(F.broadcast(destinations))
+    pairs = origins.crossJoin(destinations)
     return pairs.join(served, ["origin_id", "insee"], "left_anti").select(
         "origin_id", "origin_lon", "origin_lat", "insee", "dest_lon", "dest_lat"
     )
@@ -80,7 +100,9 @@ def missing_pairs(responses: DataFrame, destinations: DataFrame) -> DataFrame:
 
 def routes_to_request(spark: SparkSession, data_dir: str) -> DataFrame:
     """Origin-commune pairs with no successful stored response."""
-    return missing_pairs(read_table(spark, data_dir, "route_responses"), _destinations(spark, data_dir))
+    return missing_pairs(
+        read_table(spark, data_dir, "route_responses"), _destinations(spark, data_dir), _commune_bound(spark, data_dir)
+    )
 
 
 def route_times_to_communes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,7 +159,7 @@ def enrich_routes(
     if not marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker):
         read_table(spark, data_dir, "route_responses").write.mode("append").parquet(store)
     known = spark.read.parquet(store)
-    todo = missing_pairs(known, _destinations(spark, data_dir))
+    todo = missing_pairs(known, _destinations(spark, data_dir), _commune_bound(spark, data_dir))
     stamp = datetime.now(timezone.utc).replace(tzinfo=None)
 
     def call_batches(batches):
