@@ -200,12 +200,15 @@ def outlier_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     arr = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("v")) for c in columns])
     vals = df.select(F.inline(arr)).filter(F.col("v").isNotNull())
+    # Exact quartiles: the aggregate keeps a count per distinct value (combined map-side), so a
+    # column's state grows with its distinct values, not its rows.
     q = vals.groupBy("column").agg(F.percentile("v", [0.25, 0.75]).alias("_q"))
     fences = q.select(
         "column", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("q3")
     ).withColumn("low", F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).withColumn(
         "high", F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))
     )
+    # One fence row per profiled column.
     counted = vals.join(F.broadcast(fences), "column").groupBy("column", "q1", "q3", "low", "high").agg(
         F.count_if(F.col("v") < F.col("low")).alias("n_low"), F.count_if(F.col("v") > F.col("high")).alias("n_high")
     )

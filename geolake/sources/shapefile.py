@@ -170,6 +170,7 @@ def read_shapes(spark: SparkSession, folder: str) -> DataFrame:
 def read_attributes(spark: SparkSession, folder: str, encodings: DataFrame) -> DataFrame:
     """layer, record_no, deleted, attributes (text by field name) of every .dbf file."""
     files = _files(spark, folder, "dbf").withColumn("layer", F.regexp_extract("path", r"([^/]+)\.dbf$", 1))
+    # One encoding row per layer: bounded by the number of .cpg files, not by records.
     files = files.join(F.broadcast(encodings), "layer", "left")
 
     def run(batches):
@@ -212,6 +213,7 @@ def ingest_shapefiles(spark: SparkSession, folder: str) -> DataFrame:
     prj, cpg = _sidecars(spark, folder)
     shapes = read_shapes(spark, folder)
     attrs = read_attributes(spark, folder, cpg).filter(~F.col("deleted")).drop("deleted")
+    # One projection row per layer: bounded by the number of .prj files, not by records.
     out = shapes.join(attrs, ["layer", "record_no"], "left").join(F.broadcast(prj), "layer", "left")
     srid = F.coalesce(F.col("srid"), F.lit(0))
     return out.select(
