@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Session settings every job expects: UTC time, ANSI SQL, adaptive execution with skew handling.
 DEFAULT_CONF = {
@@ -35,23 +35,41 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the cluster's checkpoint folder, setting a private one only when none is configured.
+    """Return the folder of ``spark.checkpoint.dir``, which a cluster places on shared storage.
 
-    On a cluster ``spark.checkpoint.dir`` names a shared folder and is used as is. A fresh folder is
-    made only when the setting is absent, as in local tests.
+    Only a local session may lack the setting; it gets a private folder. Elsewhere the missing
+    setting is an error, since executors could not see each other's files.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    configured = sc.getConf().get("spark.checkpoint.dir")
     if not configured:
+        if not sc.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         configured = tempfile.mkdtemp(prefix="geolake-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", configured)
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
 
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """A new path in the shared checkpoint folder for an intermediate table that Spark writes."""
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write a table that is used several times to the shared folder and read it back.
+
+    This cuts the lineage: a lost executor costs at most the read of its part. Small tables have a
+    known size afterwards, so Spark broadcasts them in joins only below its threshold.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one job's written tables.
 
