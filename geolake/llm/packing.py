@@ -17,7 +17,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from geolake.llm.tokens import TokenIds, WordEncoder, worker_cache
+from geolake.llm.tokens import TokenIds, WordEncoder
+from geolake.llm.workers import worker_cache
 from geolake.session import stored
 
 #: Open sequences of a task: 64 of 4096 ids take about a megabyte.

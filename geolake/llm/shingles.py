@@ -11,11 +11,13 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
+from geolake.llm.workers import worker_cache
+
 #: Texts are hashed in runs of about this many bytes, which bounds the memory of a task.
-RUN_BYTES = 4 << 20
+RUN_BYTES = 1 << 20
 
-_SPACE = np.zeros(256, bool)
-_SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
+SPACE = np.zeros(256, bool)
+SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -34,19 +36,27 @@ def uniform(x: np.ndarray) -> np.ndarray:
 
 
 def _powers(base: int, n: int) -> np.ndarray:
-    out = np.full(n, base, np.uint64)
-    out[0] = 1
-    return np.multiply.accumulate(out)
+    """Powers of ``base`` modulo 2**64; those for a usual run are kept by the worker."""
+
+    def make(size: int) -> np.ndarray:
+        out = np.full(size, base, np.uint64)
+        out[0] = 1
+        return np.multiply.accumulate(out)
+
+    return worker_cache(f"powers-{base}", "", lambda: make(RUN_BYTES))[:n] if n <= RUN_BYTES else make(n)
 
 
 class Words:
-    """The words of a run of texts: ``doc`` (text number), ``start``, ``end`` and ``hash`` of each."""
+    """The words of a run of texts: ``doc`` (text number), ``start``, ``end`` and ``hash`` of each.
+
+    ``between`` marks the bytes that stand between words.
+    """
 
-    def __init__(self, data: np.ndarray, offsets: np.ndarray):
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, between: np.ndarray = SPACE):
         self.data, self.offsets, self.texts = data, offsets, len(offsets) - 1
         n = len(data)
         space = np.ones(n + 2, bool)
-        space[1:-1] = _SPACE[data]
+        space[1:-1] = between[data]
         first, last = ~space[1:-1] & space[:-2], ~space[1:-1] & space[2:]
         inner = offsets[(offsets > 0) & (offsets < n)]
         first[inner] = ~space[1:-1][inner]
@@ -66,7 +76,7 @@ class Words:
         return mixed((self.sums[end] - self.sums[start]) * self.back[start])
 
 
-def runs(texts: pa.Array, run_bytes: int = RUN_BYTES) -> Iterator[tuple[int, Words]]:
+def runs(texts: pa.Array, run_bytes: int = RUN_BYTES, between: np.ndarray = SPACE) -> Iterator[tuple[int, Words]]:
     """(number of the first text, words) for successive runs of whole texts; null texts are empty."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
@@ -77,7 +87,7 @@ def runs(texts: pa.Array, run_bytes: int = RUN_BYTES) -> Iterator[tuple[int, Wor
     while at < len(texts):
         to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + run_bytes, "right")) - 1)
         to = min(to, len(texts))
-        yield at, Words(data[offsets[at] : offsets[to]], offsets[at : to + 1] - offsets[at])
+        yield at, Words(data[offsets[at] : offsets[to]], offsets[at : to + 1] - offsets[at], between)
         at = to
 
 

@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geolake.llm.tokens import TokenLengths, WordEncoder, pieces, worker_cache
+from geolake.llm.tokens import TokenLengths, WordEncoder, pieces
+from geolake.llm.workers import worker_cache
 
 #: A word is frequent from this share of all words on; at most 1 / FREQUENT_SHARE words can be.
 FREQUENT_SHARE = 1 / 20_000

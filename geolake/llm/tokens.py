@@ -8,8 +8,6 @@ from __future__ import annotations
 
 import json
 import re
-import sys
-import types
 
 import numpy as np
 
@@ -20,14 +18,6 @@ CACHE_PIECES = 400_000
 _PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
 
 
-def worker_cache(name: str, job: str, make):
-    """An object kept between the tasks of one Python worker, made anew for each job."""
-    kept = sys.modules.setdefault("geolake_worker_cache", types.ModuleType("geolake_worker_cache")).__dict__
-    if kept.get(name, ("",))[0] != job:
-        kept[name] = (job, make())
-    return kept[name][1]
-
-
 def _byte_letters() -> dict[int, str]:
     """The printable character that stands for each byte in byte-level vocabularies."""
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
