@@ -9,10 +9,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geolake.llm.exact_duplicates import find_copies
+from geolake.llm.licenses import find_licenses
 from geolake.llm.mixing import mix_sizes
+from geolake.llm.near_duplicates import near_duplicates
 from geolake.llm.packing import pack_documents
 from geolake.llm.quality_classifier import fit_classifier, quality_score
 from geolake.llm.quality_rules import apply_rules
+from geolake.llm.repeated_passages import repeated_passages
 from geolake.llm.token_counts import count_tokens
 from geolake.llm.toxicity import fit_toxicity, toxicity_score
 from geolake.session import read_table
@@ -76,3 +79,18 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, which of its equal copies stays."""
     return find_copies(read_table(spark, data_dir, "documents")).drop("rows_at_keep")
+
+
+def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of 50 words or more that a document shares with another one."""
+    return repeated_passages(read_table(spark, data_dir, "documents"))
+
+
+def licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences whose notices every document carries."""
+    return find_licenses(read_table(spark, data_dir, "documents"))
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of near-duplicate documents that every document belongs to, and which one stays."""
+    return near_duplicates(read_table(spark, data_dir, "documents"))
