@@ -3,13 +3,14 @@
 Each shingle sends out random arrivals at a rate that is its weight; every register keeps the
 shingle that arrives first, so two texts agree in a register with their probability Jaccard
 similarity. A shingle stops as soon as its next arrival comes later than the last register needs.
-Registers are joined into bands, texts that share a band are compared with the first of them by
-their whole shingle sets, and links become classes.
+Registers are joined into bands, texts that share a band are compared with one of them by their
+whole shingle sets, and links become classes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,9 @@ from geolake.session import stored
 #: Texts that agree in 0.8 of all shingles share none of 32 bands of 6 registers once in 17,000 cases.
 BANDS, BAND_REGISTERS = 32, 6
 
+#: Texts that those with a rare shingle in common are compared with.
+DRAWS = 3
+
 #: Texts are signed together until they have about so many shingles.
 _SIGNED_TOGETHER = 600_000
 
@@ -105,30 +109,66 @@ def _shingle_sets(size: int):
     return sets
 
 
+def _alike(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
+    """The pairs (a, b) whose whole shingle sets have at least the wanted Jaccard similarity."""
+    both = pairs.join(sets.selectExpr("key AS a", "shingles AS sa"), "a").join(sets.selectExpr("key AS b", "shingles AS sb"), "b")
+    shared = both.select("a", "b", (F.size("sa") + F.size("sb")).alias("total"), F.size(F.array_intersect("sa", "sb")).alias("shared"))
+    return stored(shared.filter(F.col("shared") >= least * (F.col("total") - F.col("shared"))).select("a", "b").distinct(), "near-links")
+
+
+def _drawn(rows: DataFrame, draw: int) -> DataFrame:
+    """(band, node, n, b, b_n): every text of a bucket beside one ``b`` of them, drawn anew in every band."""
+    turn = F.struct(F.xxhash64("node", "band", F.lit(draw)).alias("turn"), "node", "n")
+    drawn = rows.groupBy("band").agg(F.min(turn).alias("drawn"), F.count("*").alias("many")).filter("many > 1")
+    rows = rows.join(drawn, "band").filter("node <> drawn.node")
+    return stored(rows.select("band", "node", "n", F.col("drawn.node").alias("b"), F.col("drawn.n").alias("b_n")), "near-buckets")
+
+
+def _apart(rows: DataFrame, root: DataFrame) -> DataFrame:
+    """Texts in another class than the drawn one, where a bucket has several such classes."""
+    mine, drawn = root.withColumnRenamed("root", "root_a"), root.selectExpr("node AS b", "root AS root_b")
+    apart = rows.join(mine, "node", "left").join(drawn, "b", "left").withColumn("root_a", F.coalesce("root_a", "node"))
+    apart = apart.filter(F.col("root_a") != F.coalesce("root_b", "b"))
+    several = apart.groupBy("band").agg(F.min("root_a").alias("low"), F.max("root_a").alias("high")).filter("low < high")
+    return stored(apart.join(several, "band", "left_semi").selectExpr("node AS key").distinct(), "near-apart")
+
+
 def _links(nodes: DataFrame, docs: DataFrame, kind: str, size: int, least: float) -> DataFrame:
     """Pairs (a, b) of similar texts that connect every text with those it shares a band with.
 
-    In each band's bucket all texts are compared with the first one, so pairs grow with the rows and
-    not with their square. Texts unlike the first stay for a next comparison among themselves, until
-    no bucket holds two of them.
+    In each band's bucket all texts are compared with a drawn one, so pairs grow with the rows and
+    not with their square. Texts left in other classes than the drawn one are few; they are joined
+    among themselves by their rarest shingles.
     """
-    open_rows = nodes.select("node", "n", F.explode("bands").alias("band"))
-    links, sets = None, None
-    while True:
-        first = open_rows.groupBy("band").agg(F.min(F.struct("node", "n")).alias("first"), F.count("*").alias("many")).filter("many > 1")
-        rows = open_rows.join(first, "band").filter("node <> first.node").select("band", "node", "n", F.col("first.node").alias("b"), F.col("first.n").alias("b_n"))
-        rows = stored(rows, "near-buckets")
-        if rows.isEmpty():
-            return links if links is not None else rows.selectExpr("node AS a", "b")
-        if sets is None:  # later rounds only see texts of the first
-            wanted = stored(rows.selectExpr("node AS key").union(rows.selectExpr("b AS key")).distinct(), "near-wanted")
-            sets = stored(docs.join(wanted, "key", "left_semi").mapInArrow(_shingle_sets(size), f"key {kind}, shingles array<long>"), "near-sets")
-        pairs = rows.filter((F.least("n", "b_n") >= least * F.greatest("n", "b_n"))).selectExpr("node AS a", "b").distinct()
-        both = pairs.join(sets.selectExpr("key AS a", "shingles AS sa"), "a").join(sets.selectExpr("key AS b", "shingles AS sb"), "b")
-        shared = both.select("a", "b", (F.size("sa") + F.size("sb")).alias("total"), F.size(F.array_intersect("sa", "sb")).alias("shared"))
-        alike = stored(shared.filter(F.col("shared") >= least * (F.col("total") - F.col("shared"))).select("a", "b").distinct(), "near-links")
-        links = alike if links is None else links.union(alike)
-        open_rows = rows.join(alike.withColumnRenamed("a", "node"), ["node", "b"], "left_anti").select("node", "n", "band")
+    rows = _drawn(nodes.select("node", "n", F.explode("bands").alias("band")), 0)
+    wanted = stored(rows.selectExpr("node AS key").union(rows.selectExpr("b AS key")).distinct(), "near-wanted")
+    sets = stored(docs.join(wanted, "key", "left_semi").mapInArrow(_shingle_sets(size), f"key {kind}, shingles array<long>"), "near-sets")
+    links = _alike(_near_in_size(rows, least), sets, least)
+    apart = sets.join(_apart(rows, classes(links)), "key", "left_semi")
+    return links.union(_alike(_rare_pairs(apart, least), sets, least))
+
+
+def _near_in_size(rows: DataFrame, least: float) -> DataFrame:
+    """Different pairs (a, b) whose numbers of shingles allow the wanted similarity."""
+    return rows.filter(F.least("n", "b_n") >= least * F.greatest("n", "b_n")).selectExpr("node AS a", "b").distinct()
+
+
+def _rare_pairs(sets: DataFrame, least: float) -> DataFrame:
+    """Pairs that can be similar: they share one of the rarest shingles of both.
+
+    With shingles in a common order, sets of similarity ``least`` meet within the first
+    n - ceil(least * n) + 1 of each. Rare ones come first, so most of them lead to two texts and few
+    to a common passage. Where more texts share one, each is again compared with drawn ones: a text
+    gets ``DRAWS`` partners for each of its rare shingles, and pairs still grow with the rows.
+    """
+    each = sets.select("key", F.explode("shingles").alias("shingle"))
+    often = each.groupBy("shingle").agg(F.count("*").alias("times"))
+    ordered = each.join(often, "shingle").groupBy("key").agg(F.sort_array(F.collect_list(F.struct("times", "shingle"))).alias("found"))
+    n = F.size("found")
+    first = ordered.select("key", n.alias("n"), F.explode(F.slice("found", F.lit(1), n - F.ceil(n * least - 1e-9).cast("int") + 1)).alias("one"))
+    first = first.filter("one.times > 1").select("n", F.col("one.shingle").alias("band"), F.col("key").alias("node"))
+    first = stored(first, "near-rare")
+    return _near_in_size(reduce(DataFrame.union, [_drawn(first, draw) for draw in range(DRAWS)]), least)
 
 
 def classes(links: DataFrame) -> DataFrame:
