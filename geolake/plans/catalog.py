@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geolake.operators import catalog as cat
-from geolake.session import read_table, work_dir
+from geolake.session import KEEP_SPACES, read_table, work_dir
 
 PREFIX = cat.DEFAULT_PREFIX
 
@@ -116,7 +116,7 @@ def glossary_terms(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     target = out_dir or work_dir(spark, "glossary_csv")
     terms.withColumnRenamed("name", "name*").write.mode("overwrite").option("header", True).option("escape", '"').option(
         "encoding", "UTF-8"
-    ).csv(target)
+    ).options(**KEEP_SPACES).csv(target)
     return terms
 
 

@@ -9,7 +9,6 @@ batch inside the tasks (``mapInPandas``), so calls are spread over the cluster.
 from __future__ import annotations
 
 import json
-import math
 from collections.abc import Callable
 from datetime import datetime, timezone
 
@@ -17,7 +16,6 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geolake.functions.geometry import haversine_py
 from geolake.operators.spatial import BROADCAST_LIMIT_BYTES
 from geolake.plans.communes import valid_communes_with_centroids
 from geolake.session import read_table, work_dir
@@ -125,34 +123,14 @@ def route_times_to_communes(spark: SparkSession, data_dir: str) -> DataFrame:
 Provider = Callable[[pd.DataFrame], pd.DataFrame]
 
 
-def straight_line_provider(speed_kmh: float = 60.0, detour: float = 1.3) -> Provider:
-    """An offline provider: great-circle distance times a detour factor at a constant speed,
-    answered in the routing service's JSON shape. Useful where the service is unreachable and
-    as the default of the enrichment job; a real client plugs in with the same signature."""
-
-    def call(pairs: pd.DataFrame) -> pd.DataFrame:
-        bodies = []
-        for o_lon, o_lat, d_lon, d_lat in zip(pairs.origin_lon, pairs.origin_lat, pairs.dest_lon, pairs.dest_lat):
-            if any(v is None or (isinstance(v, float) and math.isnan(v)) for v in (o_lon, o_lat, d_lon, d_lat)):
-                bodies.append(json.dumps({"code": "NoRoute", "routes": []}))
-                continue
-            dist = haversine_py(o_lon, o_lat, d_lon, d_lat) * detour
-            dur = dist / (speed_kmh / 3.6)
-            bodies.append(json.dumps({"code": "Ok", "routes": [{"distance": round(dist, 1), "duration": round(dur, 1)}]}))
-        return pd.DataFrame({"status": [200] * len(bodies), "body": bodies})
-
-    return call
-
-
 def enrich_routes(
-    spark: SparkSession, data_dir: str, provider: Provider | None = None, store_dir: str | None = None
+    spark: SparkSession, data_dir: str, provider: Provider, store_dir: str | None = None
 ) -> DataFrame:
     """Call the provider once per distinct missing pair and append the raw responses to the store.
 
     Returns the new responses. A new store starts as a copy of the stored responses; a rerun on the
     same store sees every earlier answer and requests nothing twice.
     """
-    provider = provider or straight_line_provider()
     store = store_dir or work_dir(spark, "route_store")
     jvm = spark.sparkContext._jvm
     marker = jvm.org.apache.hadoop.fs.Path(f"{store}/_SUCCESS")
@@ -182,7 +160,8 @@ def enrich_routes(
     schema = "origin_id bigint, origin_lon double, origin_lat double, dest_insee string, requested_at timestamp, status int, body string"
     # Calls are independent per pair: spread them evenly rather than by origin.
     new = todo.repartition(int(spark.conf.get("spark.sql.shuffle.partitions"))).mapInPandas(call_batches, schema)
-    new_dir = f"{store}/_batch={stamp.strftime('%Y%m%dT%H%M%S%f')}"
+    # The leading underscore and no "=" keep readers of the store from taking this for a part of it.
+    new_dir = f"{store}/_new-{stamp.strftime('%Y%m%dT%H%M%S%f')}"
     new.write.mode("overwrite").parquet(new_dir)
     fresh = spark.read.parquet(new_dir)
     fresh.write.mode("append").parquet(store)

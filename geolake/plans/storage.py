@@ -11,7 +11,7 @@ from geolake.functions import geometry as geo
 from geolake.functions import projections as proj
 from geolake.operators import entities as ent
 from geolake.plans.communes import load_communes
-from geolake.session import read_table, work_dir
+from geolake.session import KEEP_SPACES, read_table, work_dir
 from geolake.sources import geoparquet as gp
 from geolake.sources.texts import geojson_feature, to_wkt
 
@@ -110,7 +110,7 @@ def write_wkt_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None
     c = load_communes(spark, data_dir).filter(F.col("geom_status").isin("ok", "null"))
     out = c.select("insee", "nom", to_wkt("geom").alias("wkt"))
     target = out_dir or work_dir(spark, "communes_wkt_csv")
-    out.write.mode("overwrite").option("header", True).option("escape", '"').option("encoding", "UTF-8").csv(target)
+    out.write.mode("overwrite").option("header", True).option("escape", '"').options(encoding="UTF-8", **KEEP_SPACES).csv(target)
     return out
 
 
@@ -150,7 +150,7 @@ def storage_footprint(spark: SparkSession, data_dir: str, out_dir: str | None =
         ).alias("value")
     ).write.mode("overwrite").text(p), ".txt")
     timed("wkt_csv", lambda p: c.select("insee", "nom", to_wkt("geom").alias("wkt")).write.mode("overwrite").option(
-        "header", True).option("escape", '"').csv(p), ".csv")
+        "header", True).options(escape='"', **KEEP_SPACES).csv(p), ".csv")
     timed("wkb_parquet", lambda p: c.select("insee", "nom", F.col("geometry").alias("wkb")).write.mode("overwrite").parquet(p), ".parquet")
     c.unpersist()
     stats = spark.createDataFrame(results, "format string, rows bigint, files bigint, bytes bigint, write_seconds double")

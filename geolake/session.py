@@ -21,6 +21,10 @@ DEFAULT_CONF = {
 }
 
 
+#: CSV writer options that keep spaces at the ends of values, which Spark trims by default.
+KEEP_SPACES = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "geolake") -> SparkSession:
     """A local session for tests and single-machine runs (the UI stays off)."""
     builder = SparkSession.builder.master(f"local[{cores}]").appName(app)

@@ -22,6 +22,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, WriterCommitMessage
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from geolake.sources.wkb import as_geometry, decode_wkb, decode_wkb_arrow
 
@@ -80,11 +81,11 @@ class GeoParquetDataSource(DataSource):
         return "geoparquet"
 
     def writer(self, schema, overwrite):
-        return GeoParquetWriter(self.options, overwrite)
+        return GeoParquetWriter(self.options, overwrite, schema)
 
 
 class GeoParquetWriter(DataSourceArrowWriter):
-    def __init__(self, options, overwrite):
+    def __init__(self, options, overwrite, schema):
         self.path = options["path"].rstrip("/")
         self.geometry = options.get("geometry", "geometry")
         self.covering = options.get("covering")
@@ -92,6 +93,7 @@ class GeoParquetWriter(DataSourceArrowWriter):
         self.compression = options.get("compression", "zstd")
         self.job = options.get("job_id") or uuid.uuid4().hex
         self.overwrite = overwrite
+        self.schema = schema
 
     def _batch_stats(self, batch: pa.RecordBatch, kinds: set, box: list) -> None:
         """Fold one batch's geometry types and bounding box into the running footer values."""
@@ -151,9 +153,14 @@ class GeoParquetWriter(DataSourceArrowWriter):
 
     def commit(self, messages):
         filesystem, base = _fs_and_path(self.path)
-        for m in messages:
-            if m is not None and m.temp_path:
-                filesystem.move(m.temp_path, m.final_path)
+        written = [m for m in messages if m is not None and m.temp_path]
+        for m in written:
+            filesystem.move(m.temp_path, m.final_path)
+        if not written:  # a file without rows keeps the schema readable
+            filesystem.create_dir(base, recursive=True)
+            schema = to_arrow_schema(self.schema)
+            with pq.ParquetWriter(f"{base}/part-00000-{self.job}.parquet", schema, filesystem=filesystem, compression=self.compression) as writer:
+                writer.add_key_value_metadata({"geo": json.dumps(self._geo_metadata(set(), [float("inf")]))})
         try:
             filesystem.delete_dir(f"{base}/_temporary/{self.job}")
         except (FileNotFoundError, OSError):

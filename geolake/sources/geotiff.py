@@ -170,9 +170,12 @@ def decode_chunk(d: dict) -> list[dict]:
     spp = 1 if planar else d["bands"]
     dt = np.dtype(d["dtype"])
     tw, th = d["width"], d["height"]
-    arr = np.frombuffer(raw, dtype=dt, count=tw * th * spp).astype(np.float64).reshape(th, tw, spp)
+    arr = np.frombuffer(raw, dtype=dt, count=tw * th * spp).reshape(th, tw, spp)
     if d["predictor"] == 2:
-        arr = np.cumsum(arr, axis=1)
+        arr = np.cumsum(arr, axis=1, dtype=dt)  # sums wrap as the samples do
+    elif d["predictor"] != 1:
+        raise ValueError(f"predictor {d['predictor']}")
+    arr = arr.astype(np.float64)
     cw = min(tw, d["image_width"] - d["col0"])
     ch = min(th, d["image_height"] - d["row0"])
     arr = arr[:ch, :cw, :]

@@ -24,6 +24,7 @@ from geolake.plans.grids import decode_time
 from geolake.sources.geoparquet import _fs_and_path
 
 _NC_TYPES = {1: ("b", 1), 2: ("c", 1), 3: (">i2", 2), 4: (">i4", 4), 5: (">f4", 4), 6: (">f8", 8)}
+#: Bytes first read of a file; a longer header is read on until it is complete.
 _HEADER_BYTES = 1 << 20
 
 INVENTORY_SCHEMA = T.StructType(
@@ -84,16 +85,20 @@ class _Reader:
         self.pos += 8
         return v
 
-    def name(self) -> str:
-        n = self.u32()
-        s = self.buf[self.pos:self.pos + n].decode("utf-8", "replace")
+    def take(self, n: int) -> bytes:
+        """The next ``n`` bytes, which are padded to a multiple of four."""
+        if self.pos + n > len(self.buf):
+            raise struct.error("the header goes on behind the bytes read")
+        raw = self.buf[self.pos:self.pos + n]
         self.pos += (n + 3) // 4 * 4
-        return s
+        return raw
+
+    def name(self) -> str:
+        return self.take(self.u32()).decode("utf-8", "replace")
 
     def values(self, nc_type: int, n: int):
         code, size = _NC_TYPES[nc_type]
-        raw = self.buf[self.pos:self.pos + n * size]
-        self.pos += (n * size + 3) // 4 * 4
+        raw = self.take(n * size)
         if nc_type == 2:
             return raw.decode("utf-8", "replace").rstrip("\x00")
         return np.frombuffer(raw, dtype=code).tolist()
@@ -159,11 +164,23 @@ def _read_var(fh, h: dict, name: str) -> np.ndarray:
     return np.frombuffer(raw, dtype=code).astype(np.float64)
 
 
+def _read_header(fh) -> dict:
+    """The header of an open file, whatever its length."""
+    size = _HEADER_BYTES
+    while True:
+        try:
+            return parse_header(fh.read_at(min(size, fh.size()), 0))
+        except struct.error:
+            if size >= fh.size():
+                raise
+            size *= 4
+
+
 def describe_file(path: str) -> tuple[list, list]:
     """(inventory rows, slice descriptors) of one file."""
     filesystem, local = _fs_and_path(path)
     with filesystem.open_input_file(local) as fh:
-        h = parse_header(fh.read_at(min(_HEADER_BYTES, fh.size()), 0))
+        h = _read_header(fh)
         dims = h["dims"]
         names = [d[0] for d in dims]
         gatts = {k: _text(v) for k, v in h["gatts"].items()}
