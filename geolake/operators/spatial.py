@@ -4,8 +4,9 @@ Spark plans a join on a geometric predicate as a nested loop over all pairs. The
 give both sides a grid-cell key, equi-join on the cell, and apply the exact predicate only to the
 pairs that share a cell (a partition-based spatial join, Patel and DeWitt, SIGMOD 1996):
 
-* :func:`contains_join` - points inside polygons. Each polygon is replicated to the cells its
-  bounding box covers; each point falls in exactly one cell, so no pair is produced twice.
+* :func:`contains_join` - points inside polygons. Each polygon is replicated to the cells that its
+  bounding box covers on the grid of its size; each point falls in one cell of every grid in use, so
+  no pair is produced twice.
 * :func:`distance_join` - points within a great-circle radius of anchors. Each anchor is replicated
   to the cells its spherical cap reaches; points again get a single cell.
 * :func:`knn_join` - k nearest targets per origin by repeated distance joins with a doubling radius.
@@ -21,7 +22,9 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,72 +36,96 @@ BROADCAST_LIMIT_BYTES = 256 * 1024 * 1024
 _VERTEX_BYTES = 40
 _ROW_OVERHEAD = 64
 
+#: Largest total of zone edges that every Python worker may hold.
+EDGES_LIMIT_BYTES = 64 * 1024 * 1024
+_EDGE_BYTES = 32
+
+#: Edges tested in one pass, which bounds the memory of a batch whatever the size of its zones.
+_EDGES_TOGETHER = 1_000_000
+
+#: Cells of this level are about a metre wide in degrees.
+_FINEST_LEVEL = -8
+
 
 def _maybe_broadcast(df: DataFrame, estimated_bytes: float, limit: float) -> DataFrame:
     return F.broadcast(df) if estimated_bytes <= limit else df
 
 
-def zone_cells(zones: DataFrame, geom: str, width: float) -> DataFrame:
-    """Replicate each zone to the grid cells of side ``width`` that its bounding box covers."""
-    bb = F.col("_bb")
-    with_bb = zones.withColumn("_bb", geo.bbox(geom)).filter(bb.isNotNull())
-    xs = F.sequence(F.floor(bb["xmin"] / width), F.floor(bb["xmax"] / width))
-    ys = F.sequence(F.floor(bb["ymin"] / width), F.floor(bb["ymax"] / width))
-    return with_bb.withColumn("_cx", F.explode(xs)).withColumn("_cy", F.explode(ys))
+def zone_level(box: Column) -> Column:
+    """Grid level of a zone: its cells are 4 ** level wide, half to twice the zone's longer side."""
+    side = F.greatest(box["xmax"] - box["xmin"], box["ymax"] - box["ymin"])
+    return F.greatest(F.round(F.log(4.0, F.greatest(side, F.lit(1e-9)))), F.lit(_FINEST_LEVEL)).cast("int")
 
 
-def plan_zone_grid(zones: DataFrame, geom: str, max_cells_per_zone: int = 64) -> dict:
-    """Choose a cell width from the zones' sizes and estimate the replicated side's bytes.
+def _cell(value: Column, level: Column, width: float | None) -> Column:
+    """Number of the cell along one axis."""
+    return F.floor(value / (F.lit(width) if width else F.pow(F.lit(4.0), level)))
 
-    One aggregation over the (bounded) zone table: the cell width is the median of the larger bbox
-    side, widened when needed so that no zone spans more than ``max_cells_per_zone`` cells.
-    """
-    bb = geo.bbox(geom)
-    side = F.greatest(bb["xmax"] - bb["xmin"], bb["ymax"] - bb["ymin"])
-    stats = zones.select(side.alias("side"), F.size(geo.vertices(geom)).alias("nv")).agg(
-        F.percentile_approx("side", 0.5).alias("median_side"),
-        F.max("side").alias("max_side"),
-        F.count("side").alias("n"),
-        F.sum("nv").alias("nv"),
-    ).first()
-    median_side = stats["median_side"] or 1.0
-    max_side = stats["max_side"] or 1.0
-    width = max(median_side, max_side / max(1, int(math.sqrt(max_cells_per_zone)) - 1), 1e-9)
-    cells_per_zone = (max_side / width + 1) ** 2
-    est = (stats["n"] or 0) * min(cells_per_zone, 4.0) * _ROW_OVERHEAD + (stats["nv"] or 0) * _VERTEX_BYTES * min(cells_per_zone, 4.0)
-    return {"width": width, "estimated_bytes": est}
-
-
-def _pip_mask(batch: pa.RecordBatch, x: str, y: str, strict: bool) -> np.ndarray:
-    """Even-odd point-in-polygon for every row of a batch of (point, polygon edges) pairs.
-
-    The edge arrays of all rows are flattened once; every edge test is one numpy expression over
-    the whole batch, and per-row crossing counts come from ``bincount``.
+
+def zone_cells(zones: DataFrame, geom: str, width: float | None = None) -> DataFrame:
+    """Replicate each zone to the cells (``_level``, ``_cx``, ``_cy``) that its bounding box covers.
+
+    A zone is laid on the grid of its own size, so it covers at most 9 cells and one very large zone
+    leaves the cells of the others alone. A given ``width`` holds for all zones (level 0).
     """
-    n = batch.num_rows
-    if n == 0:
-        return np.zeros(0, dtype=bool)
-    edges = batch.column(batch.schema.get_field_index("_edges"))
-    px = batch.column(batch.schema.get_field_index(x)).to_numpy(zero_copy_only=False).astype(float)
-    py = batch.column(batch.schema.get_field_index(y)).to_numpy(zero_copy_only=False).astype(float)
-    x0l = edges.field("x0")
-    lengths = np.diff(x0l.offsets.to_numpy())
-    rep = np.repeat(np.arange(n), lengths)
+    bb, level = F.col("_bb"), F.col("_level")
+    boxed = zones.withColumn("_bb", geo.bbox(geom)).filter(bb["xmin"].isNotNull()).withColumn("_level", F.lit(0) if width else zone_level(bb))
+    xs = F.sequence(_cell(bb["xmin"], level, width), _cell(bb["xmax"], level, width))
+    ys = F.sequence(_cell(bb["ymin"], level, width), _cell(bb["ymax"], level, width))
+    return boxed.withColumn("_cx", F.explode(xs)).withColumn("_cy", F.explode(ys))
 
-    def flat(name):
-        return edges.field(name).flatten().to_numpy(zero_copy_only=False).astype(float)
 
-    x0, y0, x1, y1 = flat("x0"), flat("y0"), flat("x1"), flat("y1")
-    qx, qy = px[rep], py[rep]
+def plan_zone_grid(zones: DataFrame, geom: str, width: float | None = None) -> dict:
+    """Levels that the zones use and the bytes of their replicated rows and of their edges.
+
+    One aggregation over the zone table; its result has a row per level, a dozen at most.
+    """
+    cells = zone_cells(zones.select(geom, F.size(geo.vertices(geom)).alias("_nv")), geom, width)
+    levels = cells.groupBy("_level").agg(F.count("*").alias("rows"), F.sum("_nv").alias("vertices")).collect()
+    vertices = sum(r["vertices"] for r in levels)
+    return {
+        "levels": sorted(r["_level"] for r in levels) or [0],
+        "estimated_bytes": sum(r["rows"] for r in levels) * _ROW_OVERHEAD + vertices * _VERTEX_BYTES,
+        "edge_bytes": vertices * _EDGE_BYTES,
+    }
+
+
+def _even_odd(x0, y0, x1, y1, qx, qy, row, n: int, strict: bool) -> np.ndarray:
+    """Even-odd test of ``n`` points from all their edges; ``row`` names the point of each edge."""
     o = (x1 - x0) * (qy - y0) - (qx - x0) * (y1 - y0)
     up = y1 > y0
     cross = ((y0 > qy) != (y1 > qy)) & ((up & (o > 0)) | (~up & (o < 0)))
     on = (o == 0) & (qx >= np.minimum(x0, x1)) & (qx <= np.maximum(x0, x1)) & (qy >= np.minimum(y0, y1)) & (qy <= np.maximum(y0, y1))
-    odd = (np.bincount(rep, weights=cross, minlength=n).astype(np.int64) % 2) == 1
-    touch = np.bincount(rep, weights=on, minlength=n) > 0
+    odd = (np.bincount(row, weights=cross, minlength=n).astype(np.int64) % 2) == 1
+    touch = np.bincount(row, weights=on, minlength=n) > 0
     return (odd & ~touch) if strict else (odd | touch)
 
 
+class ZoneEdges:
+    """Edges of all zones, looked up by the hash of a zone's geometry."""
+
+    def __init__(self, zones: DataFrame, geom: str):
+        edges = geo.edge_arrays(geom)
+        found = zones.filter(F.col(geom).isNotNull()).select(F.xxhash64(geom).alias("zone"), *(edges[c].alias(c) for c in ("x0", "y0", "x1", "y1"))).toArrow()
+        lengths = pc.list_value_length(found["x0"]).to_numpy().astype(np.int64)
+        self.zone, first = np.unique(found["zone"].to_numpy(), return_index=True)
+        self.start, self.many = (np.cumsum(lengths) - lengths)[first], lengths[first]
+        self.ends = [pc.list_flatten(found[c]).to_numpy() for c in ("x0", "y0", "x1", "y1")]
+
+    def contain(self, px: np.ndarray, py: np.ndarray, zone: np.ndarray, strict: bool) -> np.ndarray:
+        """Whether each point lies in its zone; the edges of many points are tested together."""
+        at = np.searchsorted(self.zone, zone)
+        start, many = self.start[at], self.many[at]
+        inside, total, a = np.zeros(len(px), bool), np.cumsum(many), 0
+        while a < len(px):
+            b = max(a + 1, int(np.searchsorted(total, total[a] - many[a] + _EDGES_TOGETHER, "right")))
+            row = np.repeat(np.arange(b - a), many[a:b])
+            edge = np.arange(len(row)) + np.repeat(start[a:b] - (total[a:b] - many[a:b] - total[a] + many[a]), many[a:b])
+            inside[a:b] = _even_odd(*(e[edge] for e in self.ends), px[a:b][row], py[a:b][row], row, b - a, strict)
+            a = b
+        return inside
+
+
 def ring_distances(batch: pa.RecordBatch, x: str, y: str, ring: str) -> np.ndarray:
     """Planar distance from each row's point to its ring: 0 inside or on the ring, else the
     distance to the nearest edge; one numpy pass over all edges of the batch."""
@@ -149,35 +176,32 @@ def contains_join(
     (ST_Intersects). Holes exclude either way. Returns all point columns and all zone columns; the
     geometry column of the zones is kept. Column names of both sides must not collide.
 
-    The grid equi-join and the bounding-box test run in the JVM. The exact test on the remaining
-    candidates runs as one numpy pass per Arrow batch (``vectorized``, the fast path), or as
-    Catalyst higher-order functions, which stay in the JVM but are interpreted per edge.
+    The grid equi-join and the bounding-box test run in the JVM. For the exact test only the
+    coordinates and a 64-bit hash of the zone's geometry go to Python, where the edges of all zones
+    were broadcast once. Zones whose edges exceed ``EDGES_LIMIT_BYTES``, or ``vectorized=False``,
+    are tested by Catalyst higher-order functions instead, which need no copy of all edges.
     """
-    plan = plan_zone_grid(zones, geom)
-    if width is None:
-        width = plan["width"]
-    cells = zone_cells(zones.withColumn("_edges", geo.edge_arrays(geom)), geom, width)
-    cells = _maybe_broadcast(cells, plan["estimated_bytes"], broadcast_limit_bytes)
-    pts = points.filter(F.col(x).isNotNull() & F.col(y).isNotNull()).withColumn(
-        "_cx", F.floor(F.col(x) / width)
-    ).withColumn("_cy", F.floor(F.col(y) / width))
-    joined = pts.join(cells, ["_cx", "_cy"], "inner")
+    plan = plan_zone_grid(zones, geom, width)
+    shared_edges = vectorized and plan["edge_bytes"] <= min(EDGES_LIMIT_BYTES, broadcast_limit_bytes)
+    keyed = zones.withColumn("_zone", F.xxhash64(geom)) if shared_edges else zones.withColumn("_zone", geo.edge_arrays(geom))
+    cells = _maybe_broadcast(zone_cells(keyed, geom, width), plan["estimated_bytes"], broadcast_limit_bytes)
+    level = F.col("_level")
+    pts = points.filter(F.col(x).isNotNull() & F.col(y).isNotNull()).withColumn("_level", F.explode(F.array(*map(F.lit, plan["levels"]))))
+    pts = pts.withColumn("_cx", _cell(F.col(x), level, width)).withColumn("_cy", _cell(F.col(y), level, width))
     bb = F.col("_bb")
     in_box = (F.col(x) >= bb["xmin"]) & (F.col(x) <= bb["xmax"]) & (F.col(y) >= bb["ymin"]) & (F.col(y) <= bb["ymax"])
-    candidates = joined.filter(in_box).drop("_cx", "_cy", "_bb")
-    if not vectorized:
-        test = geo.contains_point_edges("_edges", x, y) if strict else geo.intersects_point_edges("_edges", x, y)
-        return candidates.filter(test).drop("_edges")
-    keep = [c for c in candidates.columns if c != "_edges"]
-    out_schema = candidates.select(*keep).schema
-
-    def exact(batches):
-        for batch in batches:
-            mask = _pip_mask(batch, x, y, strict)
-            cols = [batch.column(batch.schema.get_field_index(c)) for c in keep]
-            yield pa.RecordBatch.from_arrays(cols, names=keep).filter(pa.array(mask))
-
-    return candidates.mapInArrow(exact, out_schema)
+    candidates = pts.join(cells, ["_level", "_cx", "_cy"]).filter(in_box)
+    if shared_edges:
+        edges = points.sparkSession.sparkContext.broadcast(ZoneEdges(zones, geom))
+
+        @F.pandas_udf("boolean")
+        def inside(px: pd.Series, py: pd.Series, zone: pd.Series) -> pd.Series:
+            return pd.Series(edges.value.contain(px.to_numpy(float), py.to_numpy(float), zone.to_numpy(), strict))
+
+        test = inside(F.col(x).cast("double"), F.col(y).cast("double"), "_zone")
+    else:
+        test = geo.contains_point_edges("_zone", x, y) if strict else geo.intersects_point_edges("_zone", x, y)
+    return candidates.filter(test).drop("_level", "_cx", "_cy", "_bb", "_zone")
 
 
 # ---------------------------------------------------------------- distance joins on the sphere

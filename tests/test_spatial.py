@@ -1,6 +1,7 @@
 """Grid spatial joins equal brute force on small made-up inputs, including awkward rows."""
 
 import random
+import re
 
 from pyspark.sql import functions as F
 
@@ -91,3 +92,23 @@ def test_top_k_limits_each_group_before_the_shuffle(spark):
     plan = top._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan and "Partial" in plan
     assert top.count() == 9
+
+
+def test_one_huge_zone_leaves_the_cells_of_others_alone(spark):
+    """Zones from 0.1 to 60 degrees wide, a repeated one and points on their corners."""
+    squares = [(f"s{i}-{j}", i / 10, j / 10, 0.1) for i in range(12) for j in range(12)] + [("huge", -20.0, -20.0, 60.0), ("huge-again", -20.0, -20.0, 60.0)]
+    zones = spark.createDataFrame(squares, "zone string, x double, y double, side double").selectExpr(
+        "zone", "named_struct('kind', 3Y, 'srid', 4326, 'parts', array(array(array(named_struct('x', x, 'y', y), named_struct('x', x + side, 'y', y),"
+        " named_struct('x', x + side, 'y', y + side), named_struct('x', x, 'y', y + side), named_struct('x', x, 'y', y))))) AS geom"
+    )
+    spots = [(k, (k * 37 % 151) / 100 - 0.1, (k * 53 % 149) / 100 - 0.1) for k in range(300)] + [(300, 30.0, 30.0), (301, 90.0, 0.0), (302, None, 0.0)]
+    points = spark.createDataFrame(spots, "id int, lon double, lat double")
+    want = sorted(
+        (k, name) for k, px, py in spots if px is not None for name, x, y, side in squares if x < px < x + side and y < py < y + side
+    )
+    joined = spatial.contains_join(points, zones)
+    assert sorted((r.id, r.zone) for r in joined.select("id", "zone").collect()) == want
+    small = spatial.zone_cells(zones.filter("zone NOT LIKE 'huge%'"), "geom").count()
+    assert spatial.zone_cells(zones, "geom").count() <= small + 2 * 9
+    tested = re.findall(r"ArrowEvalPython .*", joined.select("id", "zone")._jdf.queryExecution().executedPlan().toString())
+    assert tested and not any("geom#" in line for line in tested)  # no polygon travels with a point
