@@ -132,3 +132,14 @@ def row_counts(df: DataFrame) -> DataFrame:
     return one.selectExpr("_rows AS rows", f"stack({len(cols)}, {stack}) AS (column, non_null)").select(
         "column", "rows", "non_null"
     )
+
+
+def existing_entities(entities: DataFrame, keys: Sequence[str], exists: Column, values: dict[str, Column]) -> DataFrame:
+    """Per key, the least ``values`` among the rows of its highest version for which ``exists`` holds.
+
+    Keys without such a row are absent. It is one minimum per key, reduced before the shuffle.
+    """
+    older = -F.coalesce(F.col("info.version"), F.lit(-1))
+    rank = F.struct(older.alias("older"), (~F.coalesce(exists, F.lit(False))).alias("gone"), *(c.alias(n) for n, c in values.items()))
+    best = entities.groupBy(*keys).agg(F.min(rank).alias("best"))
+    return best.filter("not best.gone").select(*keys, *(F.col(f"best.{n}").alias(n) for n in values))

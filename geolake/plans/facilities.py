@@ -16,7 +16,7 @@ from geolake.functions import projections as proj
 from geolake.operators import entities as ent
 from geolake.operators import spatial
 from geolake.plans.communes import load_communes, valid_communes_with_centroids
-from geolake.session import read_table, work_dir
+from geolake.session import read_table, stored, work_dir
 from geolake.sources.geoparquet import read_geoparquet, write_geoparquet
 from geolake.sources.texts import geojson_feature
 from geolake.sources.wkb import as_geometry, decode_wkb, encode_wkb
@@ -272,3 +272,41 @@ FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY info.version DESC) A
 WHERE rn = 1 AND type = 0 AND info.visible AND latitude IS NOT NULL AND longitude IS NOT NULL
   AND tags['amenity'] IN ('hospital', 'clinic')
 """
+
+
+def catchments(points: DataFrame, radius_m: float = ANCHOR_RADIUS_M, sides: int = 32) -> DataFrame:
+    """``points`` (with lon, lat) and ``ring``: a regular polygon around each, drawn in Lambert-93.
+
+    Its vertices lie ``radius_m`` from the point, counter-clockwise from the one due east, which
+    also closes the ring, and are taken back to degrees.
+    """
+    x, y = proj.lambert93_forward("lon", "lat")
+
+    def vertex(i):
+        angle = (i % sides) * F.lit(2.0 * math.pi / sides)
+        lon, lat = proj.lambert93_inverse(F.col("_x") + radius_m * F.cos(angle), F.col("_y") + radius_m * F.sin(angle))
+        return F.struct(lon.alias("x"), lat.alias("y"))
+
+    around = points.withColumn("_x", x).withColumn("_y", y)
+    return around.withColumn("ring", F.transform(F.sequence(F.lit(0), F.lit(sides)), vertex)).drop("_x", "_y")
+
+
+def facility_catchments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The 8 km catchment of every current hospital and clinic and the communes whose centroid it holds.
+
+    Also writes the catchments as a GeoParquet layer, and the communes that none of them reaches.
+    """
+    root = out_dir or work_dir(spark, "facility_catchments")
+    cared = ent.is_current_node() & F.col("tags")["amenity"].isin(*ent.HOSPITAL_AMENITIES)
+    places = ent.existing_entities(_entities(spark, data_dir), ["id"], cared, {"lon": F.col("longitude"), "lat": F.col("latitude")})
+    areas = stored(catchments(places).select("id", "ring"), "catchments")
+    vertices = F.transform("ring", lambda v: F.struct(v["x"].alias("x"), v["y"].alias("y"), F.lit(None).cast("double").alias("z")))
+    geom = F.struct(F.lit(3).cast("tinyint").alias("kind"), F.lit(4326).alias("srid"), F.array(F.array(vertices)).alias("parts"))
+    zones = areas.select("id", geom.alias("geom"))
+    write_geoparquet(zones.select("id", encode_wkb("geom").alias("geometry")), f"{root}/catchments", covering=None)
+    centroids = valid_communes_with_centroids(spark, data_dir).select("insee", "c_lon", "c_lat").distinct()
+    reached = stored(spatial.contains_join(centroids, zones, "c_lon", "c_lat", strict=False).select("id", "insee"), "reached-communes")
+    communes = load_communes(spark, data_dir).select("insee", "nom")
+    communes.join(reached, "insee", "left_anti").write.mode("overwrite").parquet(f"{root}/unreached_communes")
+    counts = reached.groupBy("id").agg(F.count("*").alias("n_communes"))
+    return areas.join(counts, "id", "left").na.fill(0, ["n_communes"])
