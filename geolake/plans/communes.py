@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geolake import sql
 from geolake.functions import geometry as geo
 from geolake.session import table_path, work_dir
 from geolake.sources.geoparquet import read_geoparquet
@@ -20,7 +21,7 @@ def load_communes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``valid`` is true when the geometry decoded to a polygon whose every ring is closed.
     """
-    df = read_geoparquet(spark, table_path(data_dir, "communes"))
+    df = read_geoparquet(spark, table_path(data_dir, "communes"), "geometry", 4326)
     return df.withColumn("valid", (F.col("geom_status") == "ok") & geo.polygon_is_valid("geom"))
 
 
@@ -72,3 +73,26 @@ def decode_commune_geometry(spark: SparkSession, data_dir: str, anomaly_dir: str
         F.lit("communes").alias("dataset"), "insee", F.col("status").alias("rule")
     ).write.mode("overwrite").parquet(target)
     return out
+
+
+#: Communes per department, their declared area, and the one whose centroid is nearest to a place.
+DEPARTMENT_REPORT = """
+WITH placed AS (
+  SELECT left(insee, 2) AS department, insee, surf_ha, IF(valid, geo_centroid(geom), NULL) AS centre FROM commune_shapes
+), measured AS (
+  SELECT *, geo_distance_m(centre.x, centre.y, :longitude, :latitude) AS distance_m FROM placed
+), report AS (
+  SELECT department, count(*) AS n_communes, CAST(sum(surf_ha) AS DOUBLE) AS surf_ha,
+         min(IF(distance_m IS NULL, NULL, named_struct('distance_m', distance_m, 'insee', insee))) AS nearest
+  FROM measured GROUP BY department
+)
+SELECT department, n_communes, surf_ha, nearest.insee AS nearest_insee, nearest.distance_m AS distance_m FROM report
+"""
+
+
+def sql_department_report(spark: SparkSession, data_dir: str, longitude: float = 3.0, latitude: float = 46.3) -> DataFrame:
+    """An analyst's report in SQL text over the registered tables, with the place as named parameters."""
+    sql.register_tables(spark, data_dir)
+    sql.register_functions(spark)
+    load_communes(spark, data_dir).createOrReplaceTempView("commune_shapes")
+    return spark.sql(DEPARTMENT_REPORT, args={"longitude": float(longitude), "latitude": float(latitude)})

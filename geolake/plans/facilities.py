@@ -134,7 +134,7 @@ def facility_count_near_anchor(spark: SparkSession, data_dir: str, out_dir: str
     pts = facilities.withColumn("_p", decode_wkb("location")).select(
         "id", F.col("_p.parts")[0][0][0]["x"].alias("lon"), F.col("_p.parts")[0][0][0]["y"].alias("lat")
     )
-    zones = read_geoparquet(spark, f"{root}/target_communes").select("insee", "name", "geometry", "geom")
+    zones = read_geoparquet(spark, f"{root}/target_communes", "geometry", 4326).select("insee", "name", "geometry", "geom")
     counts = count_per_zone(pts, zones.select("insee", "geom"))
     result = zones.select("insee", "name", "geometry").join(counts, "insee", "inner")
     write_geoparquet(result.select("insee", "name", "geometry", "hospital_count"), f"{root}/counts", covering=None)

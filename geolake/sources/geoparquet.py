@@ -18,6 +18,7 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.fs as pafs
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -199,15 +200,23 @@ def write_geoparquet(
     covering: str | None = "bbox",
     files: int | None = None,
     cluster_by: tuple[str, str] | None = None,
+    append: bool = False,
 ) -> None:
     """Write a DataFrame whose ``geometry`` column holds WKB as GeoParquet 1.1.0.
 
+    A folder that already holds a layer is an error, so that a repeated run never doubles its rows;
+    ``append`` adds to it.
+
     Rows are range-partitioned on a Z-order key of ``cluster_by`` (two double columns, e.g. the
     bbox's min corner) so that each file covers a compact area and a window query skips files by
     their row-group statistics. ``files`` fixes the number of output files (1 for a single file).
     """
     spark = df.sparkSession
     register(spark)
+    filesystem, base = _fs_and_path(path)
+    there = filesystem.get_file_info(pafs.FileSelector(base.rstrip("/"), allow_not_found=True))
+    if not append and any(f.path.endswith(".parquet") for f in there):
+        raise FileExistsError(f"{path} already holds a layer")
     out = df
     if cluster_by is not None:
         key = zorder_key(F.col(cluster_by[0]), F.col(cluster_by[1]))
@@ -221,22 +230,34 @@ def write_geoparquet(
     writer.mode("append").save()
 
 
-def read_geoparquet(spark: SparkSession, path: str, geometry: str = "geometry", default_srid: int = 4326) -> DataFrame:
-    """Read GeoParquet as plain Parquet and add ``geom`` (decoded struct) and ``geom_status``."""
+def read_geoparquet(spark: SparkSession, path: str, geometry: str | None = None, srid: int | None = None) -> DataFrame:
+    """Read GeoParquet as plain Parquet and add ``geom`` (decoded struct) and ``geom_status``.
+
+    The geometry column and its EPSG code come from the metadata of one file, which all files of a
+    layer share, unless they are given. No stated reference system means 4326, an unknown one 0.
+    """
+    if geometry is None or srid is None:
+        layer = geoparquet_inventory(spark, path, files=1).first()
+        geometry = geometry or layer.primary_column or "geometry"
+        authority, _, code = (layer.crs or "").partition(":")
+        stated = int(code) if authority == "EPSG" else 4326 if authority == "OGC" or not layer.primary_column else 0
+        srid = stated if srid is None else srid
     df = spark.read.parquet(path)
-    dec = decode_wkb(geometry, default_srid)
+    dec = decode_wkb(geometry, srid)
     return df.withColumn("_dec", dec).withColumn("geom", as_geometry("_dec")).withColumn(
         "geom_status", F.col("_dec.status")
     ).drop("_dec")
 
 
-def geoparquet_inventory(spark: SparkSession, path: str) -> DataFrame:
+def geoparquet_inventory(spark: SparkSession, path: str, files: int | None = None) -> DataFrame:
     """One row per data file of a GeoParquet dataset: version, primary column, CRS, types, covering.
 
+    ``files`` limits the inventory to so many files, where one stands for all.
+
     Files are listed by Spark and each footer is read inside a task, so a dataset of many files is
     inventoried in parallel without opening any file on the driver.
     """
-    files = (
+    found = (
         spark.read.format("binaryFile")
         .option("pathGlobFilter", "*.parquet")
         .option("recursiveFileLookup", "true")
@@ -291,4 +312,5 @@ def geoparquet_inventory(spark: SparkSession, path: str) -> DataFrame:
         "path string, version string, primary_column string, crs string, geometry_types array<string>, "
         "covering string, num_rows bigint, bbox array<double>"
     )
-    return files.select("path").mapInArrow(read_footers, schema)
+    paths = found.select("path")
+    return (paths if files is None else paths.limit(files)).mapInArrow(read_footers, schema)

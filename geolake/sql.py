@@ -16,9 +16,10 @@ from geolake.functions.projections import MERCATOR_MAX_LAT, MERCATOR_R, _L93
 
 def _haversine_sql() -> str:
     return (
-        f"2 * {EARTH_RADIUS_M!r} * asin(sqrt(least(greatest("
+        # greatest() skips NULLs, so missing coordinates are tested first
+        f"IF(lon1 + lat1 + lon2 + lat2 IS NULL, NULL, 2 * {EARTH_RADIUS_M!r} * asin(sqrt(least(greatest("
         "pow(sin(radians(lat2 - lat1) / 2), 2) + cos(radians(lat1)) * cos(radians(lat2)) * pow(sin(radians(lon2 - lon1) / 2), 2)"
-        ", 0.0D), 1.0D)))"
+        ", 0.0D), 1.0D))))"
     )
 
 
@@ -30,7 +31,33 @@ def _lambert_parts() -> tuple[str, str]:
     return f"{c.x0!r} + {rho} * sin({theta})", f"{c.y0 + c.rho0!r} - {rho} * cos({theta})"
 
 
+GEOMETRY_TYPE = "STRUCT<kind: TINYINT, srid: INT, parts: ARRAY<ARRAY<ARRAY<STRUCT<x: DOUBLE, y: DOUBLE, z: DOUBLE>>>>>"
+
+#: Area-weighted centroid: shoelace sums per ring, relative to the first vertex, with holes
+#: subtracted; the mean of the vertices where the area is zero.
+CENTROID_SQL = """
+aggregate(
+  flatten(transform(geom.parts, part -> transform(part, (ring, place) -> aggregate(
+    transform(sequence(1, greatest(size(ring) - 1, 1)), i -> named_struct(
+      'px', get(ring, i - 1).x - geom.parts[0][0][0].x, 'py', get(ring, i - 1).y - geom.parts[0][0][0].y,
+      'qx', get(ring, i).x - geom.parts[0][0][0].x, 'qy', get(ring, i).y - geom.parts[0][0][0].y)),
+    named_struct('s', 0D, 'x', 0D, 'y', 0D, 'vx', 0D, 'vy', 0D, 'n', 0, 'sign', IF(place = 0, 1D, -1D)),
+    (a, e) -> named_struct(
+      's', a.s + (e.px * e.qy - e.qx * e.py),
+      'x', a.x + (e.px + e.qx) * (e.px * e.qy - e.qx * e.py),
+      'y', a.y + (e.py + e.qy) * (e.px * e.qy - e.qx * e.py),
+      'vx', a.vx + e.px, 'vy', a.vy + e.py, 'n', a.n + 1, 'sign', a.sign))))),
+  named_struct('area', 0D, 'x', 0D, 'y', 0D, 'vx', 0D, 'vy', 0D, 'n', 0),
+  (t, r) -> named_struct(
+    'area', t.area + r.sign * abs(r.s) / 2, 'x', t.x + r.sign * signum(r.s) * r.x / 6, 'y', t.y + r.sign * signum(r.s) * r.y / 6,
+    'vx', t.vx + r.vx, 'vy', t.vy + r.vy, 'n', t.n + r.n),
+  t -> named_struct(
+    'x', geom.parts[0][0][0].x + coalesce(t.x / nullif(t.area, 0D), t.vx / t.n),
+    'y', geom.parts[0][0][0].y + coalesce(t.y / nullif(t.area, 0D), t.vy / t.n)))
+"""
+
 FUNCTIONS = {
+    "geo_centroid": (f"geom {GEOMETRY_TYPE}", "STRUCT<x: DOUBLE, y: DOUBLE>", CENTROID_SQL),
     "geo_distance_m": ("lon1 DOUBLE, lat1 DOUBLE, lon2 DOUBLE, lat2 DOUBLE", "DOUBLE", _haversine_sql()),
     "geo_in_box": (
         "lon DOUBLE, lat DOUBLE, xmin DOUBLE, ymin DOUBLE, xmax DOUBLE, ymax DOUBLE",

@@ -3,12 +3,13 @@
 import struct
 
 import pyarrow.fs as pafs
+import pytest
 from pyspark.sql import functions as F
 
 from geolake.plans.cohort import parse_cohort_line
 from geolake.session import KEEP_SPACES, scratch_path
 from geolake.sources import netcdf
-from geolake.sources.geoparquet import geoparquet_inventory, write_geoparquet
+from geolake.sources.geoparquet import geoparquet_inventory, read_geoparquet, write_geoparquet
 from geolake.sources.texts import collection_items, parse_geojson_feature, parse_wkt
 
 
@@ -53,3 +54,15 @@ def test_geoparquet_without_rows(spark):
     write_geoparquet(spark.createDataFrame([], "name string, geometry binary"), path)
     assert spark.read.parquet(path).columns == ["name", "geometry"] and spark.read.parquet(path).count() == 0
     assert geoparquet_inventory(spark, path).count() == 1
+
+
+def test_layer_states_its_column_and_reference_system(spark, tmp_path):
+    path = str(tmp_path / "layer")
+    point = bytes.fromhex("0101000000000000000000F03F0000000000000040")
+    layer = spark.createDataFrame([("a", point)], "name string, place binary")
+    write_geoparquet(layer, path, geometry="place", srid=2154)
+    assert read_geoparquet(spark, path).select("geom.srid", "geom_status").first() == (2154, "ok")
+    with pytest.raises(FileExistsError):
+        write_geoparquet(layer, path, geometry="place", srid=2154)
+    write_geoparquet(layer, path, geometry="place", srid=2154, append=True)
+    assert read_geoparquet(spark, path).count() == 2

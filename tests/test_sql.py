@@ -50,3 +50,19 @@ def test_sql_over_registered_tables(spark, small_dir):
         """
     )
     assert sorted(r["id"] for r in radius.collect()) == sorted(r["id"] for r in by_sql.collect())
+
+
+def test_department_report_equals_column_functions(spark, small_dir):
+    from geolake.functions import geometry as geo
+    from geolake.plans.communes import commune_centroids, sql_department_report
+
+    nearest, counts = {}, {}
+    for r in commune_centroids(spark, small_dir).collect():
+        department = r.insee[:2]
+        counts[department] = counts.get(department, 0) + 1
+        if r.valid:
+            nearest[department] = min(nearest.get(department, (1e9, "")), (geo.haversine_py(r.lon, r.lat, 2.0, 47.0), r.insee))
+    got = {r.department: r for r in sql_department_report(spark, small_dir, 2.0, 47.0).collect()}
+    assert {d: r.n_communes for d, r in got.items()} == counts
+    assert {d: r.nearest_insee for d, r in got.items() if r.nearest_insee} == {d: n[1] for d, n in nearest.items()}
+    assert all(abs(got[d].distance_m - n[0]) < 1e-3 for d, n in nearest.items())
