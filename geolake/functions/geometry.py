@@ -301,8 +301,8 @@ def haversine_m(lon1, lat1, lon2, lat2, radius: float = EARTH_RADIUS_M) -> Colum
     dphi = p2 - p1
     dlmb = F.radians(_c(lon2)) - F.radians(_c(lon1))
     h = F.pow(F.sin(dphi / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlmb / 2), 2)
-    h = F.least(F.greatest(h, F.lit(0.0)), F.lit(1.0))
-    return F.lit(2.0 * radius) * F.asin(F.sqrt(h))
+    clamped = F.when(h.isNotNull(), F.least(F.greatest(h, F.lit(0.0)), F.lit(1.0)))  # greatest() skips NULLs
+    return F.lit(2.0 * radius) * F.asin(F.sqrt(clamped))
 
 
 def haversine_py(lon1: float, lat1: float, lon2: float, lat2: float, radius: float = EARTH_RADIUS_M) -> float:

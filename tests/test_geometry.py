@@ -137,3 +137,8 @@ def test_shortest_number_text():
     assert texts.shortest_number_text(1e16) == "10000000000000000"
     assert float(texts.shortest_number_text(0.1 + 0.2)) == 0.1 + 0.2
     assert math.isclose(float(texts.shortest_number_text(46.27331)), 46.27331)
+
+
+def test_distance_to_missing_coordinates_is_null(spark):
+    frame = spark.createDataFrame([(1.0, None)], "x double, y double")
+    assert frame.select(geo.haversine_m("x", "y", F.lit(1.0), F.lit(2.0))).first()[0] is None
