@@ -310,15 +310,19 @@ def knn_join(
     remaining = origins.select(origin_key, ox, oy).filter(F.col(ox).isNotNull() & F.col(oy).isNotNull()).checkpoint()
     max_r = math.pi * geo.EARTH_RADIUS_M
     if initial_radius_m is None:
-        s = tgt.agg(
+        # Targets are spread over the one-degree cells that hold some, so a stray one adds one cell
+        # and not the area between it and the others.
+        cells = tgt.groupBy(F.floor(tx).alias("x"), F.floor(ty).alias("y")).agg(
             F.count(F.lit(1)).alias("n"), F.min(tx).alias("x0"), F.max(tx).alias("x1"), F.min(ty).alias("y0"), F.max(ty).alias("y1")
-        ).first()
+        )
+        cell_m2 = 111320.0 * 110540.0 * F.greatest(F.cos(F.radians(F.col("y") + 0.5)), F.lit(0.01))
+        s = cells.agg(F.sum("n").alias("n"), F.min("x0").alias("x0"), F.max("x1").alias("x1"), F.min("y0").alias("y0"), F.max("y1").alias("y1"), F.sum(cell_m2).alias("m2")).first()
         if not s["n"]:
             return _empty_knn(origins, origin_key, target_key, tgt)
         lat_mid = math.radians(((s["y0"] or 0) + (s["y1"] or 0)) / 2)
         w = max((s["x1"] - s["x0"]) * 111320.0 * max(math.cos(lat_mid), 0.01), 1.0)
         h = max((s["y1"] - s["y0"]) * 110540.0, 1.0)
-        initial_radius_m = max(math.sqrt(4 * k * w * h / (math.pi * s["n"])), 50.0)
+        initial_radius_m = max(math.sqrt(4 * k * min(w * h, s["m2"]) / (math.pi * s["n"])), 50.0)
     radius = min(initial_radius_m, max_r)
     results = []
     n_remaining = remaining.count()

@@ -5,8 +5,9 @@ and variable attributes, and the byte layout of every variable. It emits one des
 (file, gridded variable, time step) with the byte range of that slice. Stage two repartitions the
 descriptors and reads the ranges, so a long archive is spread over many tasks. Gridded variables
 are those shaped (time, lat, lon) or (lat, lon); the time axis is decoded with its units
-("days since ...") and values equal to ``_FillValue`` become NULL. NetCDF-4/HDF5 files come out
-with a status instead of failing the job.
+("days since ..."), values equal to ``_FillValue`` become NULL and packed ones are unpacked with
+``scale_factor`` and ``add_offset``. NetCDF-4/HDF5 files, variables of another shape and slices cut
+short come out as a row with a status instead of failing the job or going missing.
 """
 
 from __future__ import annotations
@@ -52,6 +53,8 @@ SLICE_SCHEMA = T.StructType(
         T.StructField("lats", T.ArrayType(T.DoubleType())),
         T.StructField("lons", T.ArrayType(T.DoubleType())),
         T.StructField("fill", T.DoubleType()),
+        T.StructField("scale", T.DoubleType()),
+        T.StructField("shift", T.DoubleType()),
         T.StructField("status", T.StringType()),
     ]
 )
@@ -66,6 +69,7 @@ CELL_SCHEMA = T.StructType(
         T.StructField("lat", T.DoubleType()),
         T.StructField("lon", T.DoubleType()),
         T.StructField("value", T.DoubleType()),
+        T.StructField("status", T.StringType()),
     ]
 )
 _INV_ARROW, _SLICE_ARROW, _CELL_ARROW = (to_arrow_schema(s) for s in (INVENTORY_SCHEMA, SLICE_SCHEMA, CELL_SCHEMA))
@@ -149,6 +153,10 @@ def _text(v) -> str:
     return v if isinstance(v, str) else ",".join(repr(x) for x in v)
 
 
+def _number(attribute) -> float | None:
+    return float(attribute[0]) if isinstance(attribute, list) and attribute else None
+
+
 def _read_var(fh, h: dict, name: str) -> np.ndarray:
     """A small (coordinate) variable read whole."""
     v = h["vars"][name]
@@ -204,12 +212,14 @@ def describe_file(path: str) -> tuple[list, list]:
         time_units = _text(h["vars"][time_name]["atts"].get("units", "")) if time_name else None
         for var_name, v in h["vars"].items():
             dnames = [names[d] for d in v["dimids"]]
-            if not coords or dnames[-2:] != [lat_name, lon_name] or len(dnames) not in (2, 3):
+            if len(dnames) < 2:  # axes and single values have no cells
+                continue
+            if not coords or dnames[-2:] != [lat_name, lon_name] or len(dnames) > 3 or v["type"] == 2:
+                slices.append({"path": path, "variable": var_name, "status": f"unsupported_shape: {', '.join(dnames)}"})
                 continue
             code, size = _NC_TYPES[v["type"]]
             ny, nx = len(coords["lat"]), len(coords["lon"])
-            fill = v["atts"].get("_FillValue")
-            fill = float(fill[0]) if isinstance(fill, list) and fill else None
+            fill, scale, shift = (_number(v["atts"].get(name)) for name in ("_FillValue", "scale_factor", "add_offset"))
             steps = range(len(times)) if len(dnames) == 3 else [None]
             is_record = len(dnames) == 3 and dims[v["dimids"][0]][1] == 0
             for k in steps:
@@ -222,7 +232,7 @@ def describe_file(path: str) -> tuple[list, list]:
                 slices.append({
                     "path": path, "variable": var_name, "time_index": k, "time_value": times[k] if k is not None else None,
                     "time_units": time_units, "offset": int(offset), "nbytes": ny * nx * size, "dtype": code,
-                    "lats": coords["lat"], "lons": coords["lon"], "fill": fill, "status": "ok",
+                    "lats": coords["lat"], "lons": coords["lon"], "fill": fill, "scale": scale, "shift": shift, "status": "ok",
                 })
     return inventory, slices
 
@@ -252,7 +262,8 @@ def netcdf_inventory(spark: SparkSession, folder: str, pattern: str = "*.nc") ->
 
 def ingest_netcdf(spark: SparkSession, folder: str, pattern: str = "*.nc") -> DataFrame:
     """Every gridded variable of an archive as cells: path, variable, time (decoded), row, col,
-    lat, lon, value (NULL for the fill value)."""
+    lat, lon, value (NULL for the fill value), status. What cannot be read is one row with a status
+    other than ``ok`` and no cell."""
 
     def describe(batches):
         for batch in batches:
@@ -267,25 +278,33 @@ def ingest_netcdf(spark: SparkSession, folder: str, pattern: str = "*.nc") -> Da
     def decode(batches):
         for batch in batches:
             for d in batch.to_pylist():
+                raw = b""
+                if d["status"] == "ok":
+                    filesystem, local = _fs_and_path(d["path"])
+                    with filesystem.open_input_file(local) as fh:
+                        raw = fh.read_at(d["nbytes"], d["offset"])
+                    if len(raw) < d["nbytes"]:
+                        d["status"] = "short_slice"
                 if d["status"] != "ok":
+                    known = {name: d[name] for name in ("path", "variable", "time_value", "time_units", "status")}
+                    yield pa.RecordBatch.from_pylist([known], schema=_CELL_ARROW)
                     continue
-                filesystem, local = _fs_and_path(d["path"])
-                with filesystem.open_input_file(local) as fh:
-                    raw = fh.read_at(d["nbytes"], d["offset"])
                 ny, nx = len(d["lats"]), len(d["lons"])
                 vals = np.frombuffer(raw, dtype=d["dtype"]).astype(np.float64)
+                fills = vals == d["fill"] if d["fill"] is not None else None
+                vals = vals * (1.0 if d["scale"] is None else d["scale"]) + (d["shift"] or 0.0)
                 rr, cc = np.divmod(np.arange(ny * nx), nx)
                 yield pa.RecordBatch.from_pydict({
                     "path": [d["path"]] * (ny * nx), "variable": [d["variable"]] * (ny * nx),
                     "time_value": [d["time_value"]] * (ny * nx), "time_units": [d["time_units"]] * (ny * nx),
                     "row": rr.astype(np.int32), "col": cc.astype(np.int32),
                     "lat": np.asarray(d["lats"])[rr], "lon": np.asarray(d["lons"])[cc],
-                    "value": pa.array(vals, mask=(vals == d["fill"]) if d["fill"] is not None else None),
+                    "value": pa.array(vals, mask=fills), "status": ["ok"] * (ny * nx),
                 }, schema=_CELL_ARROW)
 
     slices = _paths(spark, folder, pattern).mapInArrow(describe, SLICE_SCHEMA)
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     cells = slices.repartition(n, "path", "variable", "time_index").mapInArrow(decode, CELL_SCHEMA)
     return cells.select(
-        "path", "variable", decode_time(F.col("time_value"), F.col("time_units")).alias("time"), "row", "col", "lat", "lon", "value"
+        "path", "variable", decode_time(F.col("time_value"), F.col("time_units")).alias("time"), "row", "col", "lat", "lon", "value", "status"
     )
