@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from geolake.session import stored
+
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
 
@@ -37,6 +39,35 @@ def _lit(s: str) -> str:
     return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def exact_quantiles(values: DataFrame, quantiles: Sequence[float]) -> DataFrame:
+    """(column, quantiles): exact quantiles of the rows (column, v), NULLs skipped.
+
+    A quantile q is interpolated linearly at position q * (count - 1). Equal values are counted first
+    and laid out in order over the tasks; each task numbers its own part from the total of the parts
+    before it, so none holds a whole column, however many different values it has.
+    """
+    counts = values.filter(F.col("v").isNotNull()).groupBy("column", "v").agg(F.count(F.lit(1)).alias("n"))
+    counts = stored(counts.repartitionByRange("column", "v").withColumn("part", F.spark_partition_id()), "value-counts")
+    by_column = Window.partitionBy("column")
+    parts = counts.groupBy("column", "part").agg(F.sum("n").alias("held")).select(
+        "column", "part", (F.sum("held").over(by_column.orderBy("part")) - F.col("held")).alias("before"), F.sum("held").over(by_column).alias("total")
+    )
+    upto = F.col("before") + F.sum("n").over(Window.partitionBy("column", "part").orderBy("v"))
+    numbered = counts.join(parts, ["column", "part"]).withColumn("upto", upto)
+    ends, found = [], []
+    for i, q in enumerate(quantiles):
+        at = F.lit(float(q)) * (F.col("total") - 1)
+        ends += [F.min(F.when(F.col("upto") > place(at), F.col("v"))).alias(f"{name}{i}") for name, place in (("low", F.floor), ("high", F.ceil))]
+        low, high = F.col(f"low{i}"), F.col(f"high{i}")
+        found.append(F.when(low == high, low).otherwise((F.ceil(at) - at) * low + (at - F.floor(at)) * high))
+    return numbered.groupBy("column", "total").agg(*ends).select("column", F.array(*found).alias("quantiles"))
+
+
+def _numbers(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Unpivot to (column, v) with every value as a double."""
+    return df.select(F.inline(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("v")) for c in columns])))
+
+
 def numeric_summary(df: DataFrame, columns: Sequence[str], exact: bool = True, accuracy: int = 10000) -> DataFrame:
     """count, mean, stddev (sample), min, q25, q50, q75, max per column as (column, stat, value).
 
@@ -46,15 +77,15 @@ def numeric_summary(df: DataFrame, columns: Sequence[str], exact: bool = True, a
     aggs = []
     for i, c in enumerate(columns):
         col = F.col(c).cast("double")
-        q = F.percentile(col, [0.25, 0.5, 0.75]) if exact else F.percentile_approx(col, [0.25, 0.5, 0.75], accuracy)
         aggs += [
             F.count(col).cast("double").alias(f"c{i}"),
             F.avg(col).alias(f"m{i}"),
             F.stddev_samp(col).alias(f"s{i}"),
             F.min(col).alias(f"lo{i}"),
-            q.alias(f"q{i}"),
             F.max(col).alias(f"hi{i}"),
         ]
+        if not exact:
+            aggs.append(F.percentile_approx(col, [0.25, 0.5, 0.75], accuracy).alias(f"q{i}"))
     one = df.agg(*aggs)
     entries = []
     for i, c in enumerate(columns):
@@ -64,12 +95,17 @@ def numeric_summary(df: DataFrame, columns: Sequence[str], exact: bool = True, a
             (name, "'mean'", f"m{i}"),
             (name, "'stddev'", f"s{i}"),
             (name, "'min'", f"lo{i}"),
-            (name, "'q25'", f"q{i}[0]"),
-            (name, "'q50'", f"q{i}[1]"),
-            (name, "'q75'", f"q{i}[2]"),
             (name, "'max'", f"hi{i}"),
         ]
-    return _stack(one, entries, "column, stat, value").select("column", "stat", F.col("value").cast("double"))
+        if not exact:
+            entries += [(name, f"'{stat}'", f"q{i}[{k}]") for k, stat in enumerate(("q25", "q50", "q75"))]
+    out = _stack(one, entries, "column, stat, value").select("column", "stat", F.col("value").cast("double"))
+    if not exact:
+        return out
+    names = df.sparkSession.createDataFrame([(c,) for c in columns], "column string")
+    quartiles = names.join(exact_quantiles(_numbers(df, columns), [0.25, 0.5, 0.75]), "column", "left")
+    rows = [F.struct(F.lit(stat).alias("stat"), F.col("quantiles")[k].alias("value")) for k, stat in enumerate(("q25", "q50", "q75"))]
+    return out.unionByName(quartiles.select("column", F.inline(F.array(*rows))))
 
 
 def value_pairs(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -195,16 +231,12 @@ def duplicates_and_keys(df: DataFrame, candidates: Sequence[Sequence[str] | str]
 def outlier_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Tukey fences per numeric column: q1, q3, low, high and the counts beyond them.
 
-    The quartiles come from one grouped aggregation over the unpivoted values; the few fence rows
+    The quartiles come from sorted counts of the unpivoted values; the few fence rows
     (one per column) are broadcast back to count the outliers in a second pass.
     """
-    arr = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("v")) for c in columns])
-    vals = df.select(F.inline(arr)).filter(F.col("v").isNotNull())
-    # Exact quartiles: the aggregate keeps a count per distinct value (combined map-side), so a
-    # column's state grows with its distinct values, not its rows.
-    q = vals.groupBy("column").agg(F.percentile("v", [0.25, 0.75]).alias("_q"))
-    fences = q.select(
-        "column", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("q3")
+    vals = _numbers(df, columns).filter(F.col("v").isNotNull())
+    fences = exact_quantiles(vals, [0.25, 0.75]).select(
+        "column", F.col("quantiles")[0].alias("q1"), F.col("quantiles")[1].alias("q3")
     ).withColumn("low", F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).withColumn(
         "high", F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from geolake.operators import catalog as cat
 from geolake.operators import entities as ent
+from geolake.operators import profiling as prof
 from geolake.plans import cohort
 
 
@@ -103,3 +104,27 @@ def test_exposure_pairs_inside_and_near(spark):
     assert got[1] == 0.0
     assert 2000 < got[2] < 2500
     assert pytest.approx(got[2], rel=0.05) == 0.03 * 111320 * 0.694
+
+
+def test_exact_quantiles_over_several_tasks(spark):
+    """Repeats, one hot value, NULLs, negative numbers, a single value and a column without any."""
+    rows = [(float(k * 37 % 101 - 50), 7.0 if k % 3 else float(k), None if k else 2.5, None) for k in range(400)]
+    df = spark.createDataFrame(rows, "a double, hot double, one double, none double")
+    got = prof.numeric_summary(df, df.columns)
+    assert got.count() == 4 * 8
+    quartiles = {(r["column"], r["stat"]): r["value"] for r in got.filter("stat LIKE 'q%'").collect()}
+    want = df.agg(*[F.percentile(c, [0.25, 0.5, 0.75]).alias(c) for c in df.columns]).first()
+    for c in df.columns:
+        assert [quartiles[c, q] for q in ("q25", "q50", "q75")] == (want[c] or [None] * 3)
+    assert prof.numeric_summary(df.limit(0), ["a"]).filter("value IS NOT NULL AND stat <> 'count'").count() == 0
+
+
+def test_header_checks_of_files_without_header_or_with_repeated_rows(spark):
+    # Made-up deliveries: a repeated header line, blank fields, and a file that has no header.
+    a, b = "incoming/cohort/cohort_2021_a.csv", "incoming/air/air_2022_b.csv"
+    rows = [("cohort", a, 0, "id, location"), ("cohort", a, 0, "id, location"), ("cohort", a, 1, ",Point(1,2),"), ("cohort", a, 2, ""), ("air", b, 1, "5,POLYGON,,3,2022-01-01")]
+    lines = spark.createDataFrame(rows, "dataset string, path string, line_no int, text string")
+    got = {(r.path, r["column"]): (r.present, r.empty) for r in cohort.required_fields_from(lines).collect()}
+    assert len(got) == 7 and cohort.required_fields_from(lines).count() == 7
+    assert got[a, "id"] == (True, 1) and got[a, "location"] == (True, 0) and got[a, "last_modification_date"] == (False, 1)
+    assert got[b, "id"] == (False, 0) and got[b, "date"] == (False, 0)
