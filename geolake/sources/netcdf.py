@@ -209,7 +209,7 @@ def describe_file(path: str) -> tuple[list, list]:
             coords["lat"] = _read_var(fh, h, lat_name).tolist()
             coords["lon"] = _read_var(fh, h, lon_name).tolist()
         times = _read_var(fh, h, time_name).tolist() if time_name else [None]
-        time_units = _text(h["vars"][time_name]["atts"].get("units", "")) if time_name else None
+        time_units = _text(h["vars"][time_name]["atts"].get("units", "")) or None if time_name else None
         for var_name, v in h["vars"].items():
             dnames = [names[d] for d in v["dimids"]]
             if len(dnames) < 2:  # axes and single values have no cells
