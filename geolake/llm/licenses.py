@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Known sentences of public licences and notices, by identifier.
+#: Known sentences of public licences and notices, by identifier. Texts are split after punctuation, so
+#: a sentence with a colon inside stands here in two parts.
 SENTENCES = {
     "mit-notice": "Released under the MIT License.",
     "mit-notice-2": "Licensed under the MIT License.",
@@ -20,7 +21,8 @@ SENTENCES = {
     "apache-grant": "Licensed under the Apache License, Version 2.0 (the \"License\");",
     "apache-condition": "you may not use this file except in compliance with the License.",
     "gpl3-notice": "This work is licensed under the GNU General Public License, version 3.",
-    "gpl-grant": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    "gpl-title": "This program is free software:",
+    "gpl-grant": "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
     "bsd-grant": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
     "bsd-source": "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.",
     "bsd-binary": "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.",
@@ -43,7 +45,7 @@ RULES = [
     ("Apache-2.0", "permissive", ["apache-notice"]),
     ("Apache-2.0", "permissive", ["apache-grant", "apache-condition"]),
     ("GPL-3.0", "copyleft", ["gpl3-notice"]),
-    ("GPL-3.0", "copyleft", ["gpl-grant"]),
+    ("GPL-3.0", "copyleft", ["gpl-title", "gpl-grant"]),
     ("BSD-2-Clause", "permissive", ["bsd-grant", "bsd-source", "bsd-binary"]),
     ("BSD-3-Clause", "permissive", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-names"]),
     ("ISC", "permissive", ["isc-grant"]),
@@ -56,7 +58,8 @@ RULES = [
     ("all-rights-reserved", "proprietary", ["reserved"]),
 ]
 
-_SENTENCE_END = r"(?<=[.;:!?])\\s+"
+#: Spaces after punctuation, but not between "v." and a version number.
+_SENTENCE_END = r"(?<=[.;:!?])(?!(?<=\\b[vV]\\.)\\s+\\d)\\s+"
 
 
 def normalized(sentence: Column) -> Column:
