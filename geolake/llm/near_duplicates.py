@@ -3,8 +3,8 @@
 Each shingle sends out random arrivals at a rate that is its weight; every register keeps the
 shingle that arrives first, so two texts agree in a register with their probability Jaccard
 similarity. A shingle stops as soon as its next arrival comes later than the last register needs.
-Registers are joined into bands, texts that share a band are compared with one of them by their
-whole shingle sets, and links become classes.
+Registers are joined into bands, texts that share a band are compared by their whole shingle sets
+unless others already link them, and links become classes.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from geolake.session import stored
 #: Texts that agree in 0.8 of all shingles share none of 32 bands of 6 registers once in 17,000 cases.
 BANDS, BAND_REGISTERS = 32, 6
 
-#: Texts that those with a rare shingle in common are compared with.
+#: Texts that those with a rare shingle in common are compared with before all pairs still apart are.
 DRAWS = 3
 
 #: Texts are signed together until they have about so many shingles.
@@ -125,27 +125,35 @@ def _drawn(rows: DataFrame, draw: int) -> DataFrame:
 
 
 def _apart(rows: DataFrame, root: DataFrame) -> DataFrame:
-    """Texts in another class than the drawn one, where a bucket has several such classes."""
+    """(band, node, n, root_a, root_b): texts in another class than the drawn one of their bucket, and both classes."""
     mine, drawn = root.withColumnRenamed("root", "root_a"), root.selectExpr("node AS b", "root AS root_b")
-    apart = rows.join(mine, "node", "left").join(drawn, "b", "left").withColumn("root_a", F.coalesce("root_a", "node"))
-    apart = apart.filter(F.col("root_a") != F.coalesce("root_b", "b"))
-    several = apart.groupBy("band").agg(F.min("root_a").alias("low"), F.max("root_a").alias("high")).filter("low < high")
-    return stored(apart.join(several, "band", "left_semi").selectExpr("node AS key").distinct(), "near-apart")
+    apart = rows.join(mine, "node", "left").join(drawn, "b", "left")
+    apart = apart.select("band", "node", "n", F.coalesce("root_a", "node").alias("root_a"), F.coalesce("root_b", "b").alias("root_b"))
+    return stored(apart.filter("root_a <> root_b"), "near-apart")
+
+
+def _unlinked_pairs(rows: DataFrame, root: DataFrame, least: float) -> DataFrame:
+    """Pairs that share a bucket but not a class: one of them is always apart from the drawn text."""
+    apart = _apart(rows, root).drop("root_b")
+    members = rows.selectExpr("band", "node AS b", "n AS b_n").union(rows.select("band", "b", "b_n").distinct())
+    members = members.join(root.selectExpr("node AS b", "root AS root_b"), "b", "left").withColumn("root_b", F.coalesce("root_b", "b"))
+    return stored(_near_in_size(apart.join(members, "band").filter("root_a <> root_b"), least), "near-unlinked")
 
 
 def _links(nodes: DataFrame, docs: DataFrame, kind: str, size: int, least: float) -> DataFrame:
     """Pairs (a, b) of similar texts that connect every text with those it shares a band with.
 
-    In each band's bucket all texts are compared with a drawn one, so pairs grow with the rows and
-    not with their square. Texts left in other classes than the drawn one are few; they are joined
-    among themselves by their rarest shingles.
+    In each band's bucket all texts are compared with a drawn one, which links most of them. Texts left
+    in other classes than the drawn one are compared among themselves by their rarest shingles, and
+    those that are still apart with every text of their buckets that is not in their class.
     """
     rows = _drawn(nodes.select("node", "n", F.explode("bands").alias("band")), 0)
     wanted = stored(rows.selectExpr("node AS key").union(rows.selectExpr("b AS key")).distinct(), "near-wanted")
     sets = stored(docs.join(wanted, "key", "left_semi").mapInArrow(_shingle_sets(size), f"key {kind}, shingles array<long>"), "near-sets")
     links = _alike(_near_in_size(rows, least), sets, least)
-    apart = sets.join(_apart(rows, classes(links)), "key", "left_semi")
-    return links.union(_alike(_rare_pairs(apart, least), sets, least))
+    apart = sets.join(_apart(rows, classes(links)).selectExpr("node AS key").distinct(), "key", "left_semi")
+    links = links.union(_alike(_rare_pairs(apart, least), sets, least))
+    return links.union(_alike(_unlinked_pairs(rows, classes(links), least), sets, least))
 
 
 def _near_in_size(rows: DataFrame, least: float) -> DataFrame:
@@ -154,7 +162,7 @@ def _near_in_size(rows: DataFrame, least: float) -> DataFrame:
 
 
 def _rare_pairs(sets: DataFrame, least: float) -> DataFrame:
-    """Pairs that can be similar: they share one of the rarest shingles of both.
+    """Likely pairs, to link most texts cheaply: they share one of the rarest shingles of both.
 
     With shingles in a common order, sets of similarity ``least`` meet within the first
     n - ceil(least * n) + 1 of each. Rare ones come first, so most of them lead to two texts and few

@@ -61,6 +61,19 @@ def test_classes_equal_brute_force(spark):
     assert left.columns == docs.columns and {r.doc_id for r in left.collect()} == set(want.values())
 
 
+def test_large_group_of_variants(spark):
+    # Random words, made up for the test: most variants are similar to few others of their group.
+    rng = random.Random(11)
+    base, rows = [f"w{k}" for k in range(150)], []
+    for k in range(500):
+        copy = list(base)
+        for at in rng.sample(range(150), rng.choice([2, 3, 3, 4])):
+            copy[at] = f"x{rng.randint(0, 10**6)}"
+        rows.append((k, " ".join(copy), "x"))
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string, class_id string")).collect()
+    assert {r.doc_id: r.class_id for r in got} == brute_force(rows)
+
+
 def test_odd_rows(spark):
     rows = [(None, "no id", 1), (None, "no id", 1), (5, "no id", 1), (6, "a b c d e f", 1), (6, "a b c d e f", 1), (7, "x y", 1), (7, "other version", 1)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, n long")
