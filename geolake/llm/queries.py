@@ -16,8 +16,10 @@ from geolake.llm.packing import pack_documents
 from geolake.llm.quality_classifier import fit_classifier, quality_score
 from geolake.llm.quality_rules import apply_rules
 from geolake.llm.repeated_passages import repeated_passages
+from geolake.llm.similar_vectors import similar_vectors
 from geolake.llm.token_counts import count_tokens
 from geolake.llm.toxicity import fit_toxicity, toxicity_score
+from geolake.llm.whitening import whiten
 from geolake.session import read_table
 
 #: Scores from here on count as the label 1.
@@ -94,3 +96,13 @@ def licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of near-duplicate documents that every document belongs to, and which one stays."""
     return near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The component of near-duplicate embeddings that every vector belongs to, and its number of links."""
+    return similar_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coordinates of every embedding on the 16 strongest components, with variance 1 each."""
+    return whiten(read_table(spark, data_dir, "embeddings"))
