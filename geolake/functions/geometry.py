@@ -59,6 +59,11 @@ def make_point(x, y, srid=0) -> Column:
     )
 
 
+def with_srid(geom, srid: int) -> Column:
+    """A geometry with another reference-system label; its coordinates stay as they are."""
+    return _c(geom).withField("srid", F.lit(srid))
+
+
 def vertices(geom) -> Column:
     """All vertices of a geometry in stored order, closing vertices included."""
     return F.flatten(F.flatten(_c(geom)["parts"]))

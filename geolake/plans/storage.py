@@ -13,12 +13,15 @@ from geolake.operators import entities as ent
 from geolake.plans.communes import load_communes
 from geolake.session import KEEP_SPACES, read_table, work_dir
 from geolake.sources import geoparquet as gp
+from geolake.sources.layers import publish_layer, read_window
 from geolake.sources.texts import geojson_feature, to_wkt
 
 #: Ids looked up by the row-detail job.
 DETAIL_IDS = (1, 2, 3, 17, 4242)
 #: The window of the range query: xmin, ymin, xmax, ymax in degrees, edges inclusive.
 WINDOW = (2.9, 46.2, 3.1, 46.4)
+#: The window of the polygon layer query.
+LAYER_WINDOW = (2.0, 45.5, 4.0, 47.0)
 
 
 def _osm(spark, data_dir):
@@ -91,6 +94,14 @@ def write_communes_geoparquet(spark: SparkSession, data_dir: str, path: str, fil
     )
 
 
+def communes_in_window(spark: SparkSession, data_dir: str, window=LAYER_WINDOW, out_dir: str | None = None, files: int | None = None) -> DataFrame:
+    """Communes that share a point with a longitude-latitude window, from a stored layer whose files it selects."""
+    root = out_dir or work_dir(spark, "communes_layer")
+    communes = _communes_with_bbox(spark, data_dir).select("insee", "nom", "geometry", "bbox", F.col("bbox.xmin").alias("_x"), F.col("bbox.ymin").alias("_y"))
+    publish_layer(communes, root, cluster_by=("_x", "_y"), files=files)
+    return read_window(spark, root, window).select("insee", "nom", "geometry")
+
+
 def write_geoparquet_communes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the communes as GeoParquet and return the written table read back as Parquet."""
     target = out_dir or work_dir(spark, "communes_geoparquet")

@@ -1,8 +1,8 @@
 """Delimited text files (comma, semicolon, tab or any other separator) as typed tables.
 
 Text comes back unchanged: quoted values keep spaces, separators, quotes and line breaks, an empty
-field is NULL and a quoted empty one is empty text. Since values may hold line breaks, a file is
-read by one task, and many files in parallel.
+field is NULL and a quoted empty one is empty text. Where values may hold line breaks, a file is read
+by one task, and many files in parallel; otherwise large files are split over tasks.
 """
 
 from __future__ import annotations
@@ -17,15 +17,16 @@ from geolake.session import stored
 _EMPTY = "\u0001"
 
 
-def read_delimited(spark: SparkSession, path: str, columns: T.StructType, separator: str = ",", header: bool = True) -> tuple[DataFrame, DataFrame]:
+def read_delimited(spark: SparkSession, path: str, columns: T.StructType, separator: str = ",", header: bool = True, line_breaks: bool = True) -> tuple[DataFrame, DataFrame]:
     """The rows of all files under ``path`` with the declared ``columns``, and the lines that do not fit.
 
-    A header, which all files of a call share, assigns fields by name; without one their position
-    does. Lines with too few or too many fields, or with a value that is not of its column's type,
+    A header assigns fields by name; without one their position does. All files of a call share the
+    header: reading one with other names, or another order, is an error. ``line_breaks`` tells whether
+    quoted values may hold some. Lines with too few or too many fields, or with a value that is not of its column's type,
     give no row; they come second as ``file``, ``raw`` and ``reason``.
     """
     options = {"sep": separator, "quote": '"', "escape": '"', "emptyValue": _EMPTY, "encoding": "UTF-8"}
-    reader = spark.read.options(**options, multiLine=True, lineSep="\n", header=header, mode="PERMISSIVE", columnNameOfCorruptRecord="_raw")
+    reader = spark.read.options(**options, multiLine=line_breaks, enforceSchema=False, lineSep="\n", header=header, mode="PERMISSIVE", columnNameOfCorruptRecord="_raw")
     names = reader.csv(path).columns if header else columns.names
     if sorted(names) != sorted(columns.names):
         raise ValueError(f"the header {names} does not name the declared columns {columns.names}")

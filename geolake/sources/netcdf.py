@@ -5,7 +5,7 @@ and variable attributes, and the byte layout of every variable. It emits one des
 (file, gridded variable, time step) with the byte range of that slice. Stage two repartitions the
 descriptors and reads the ranges, so a long archive is spread over many tasks. Gridded variables
 are those shaped (time, lat, lon) or (lat, lon); the time axis is decoded with its units
-("days since ..."), values equal to ``_FillValue`` become NULL and packed ones are unpacked with
+("days since ..."), values equal to ``_FillValue`` or ``missing_value``, and NaN, become NULL and packed ones are unpacked with
 ``scale_factor`` and ``add_offset``. NetCDF-4/HDF5 files, variables of another shape and slices cut
 short come out as a row with a status instead of failing the job or going missing.
 """
@@ -53,6 +53,7 @@ SLICE_SCHEMA = T.StructType(
         T.StructField("lats", T.ArrayType(T.DoubleType())),
         T.StructField("lons", T.ArrayType(T.DoubleType())),
         T.StructField("fill", T.DoubleType()),
+        T.StructField("missing", T.DoubleType()),
         T.StructField("scale", T.DoubleType()),
         T.StructField("shift", T.DoubleType()),
         T.StructField("status", T.StringType()),
@@ -219,7 +220,7 @@ def describe_file(path: str) -> tuple[list, list]:
                 continue
             code, size = _NC_TYPES[v["type"]]
             ny, nx = len(coords["lat"]), len(coords["lon"])
-            fill, scale, shift = (_number(v["atts"].get(name)) for name in ("_FillValue", "scale_factor", "add_offset"))
+            fill, missing, scale, shift = (_number(v["atts"].get(name)) for name in ("_FillValue", "missing_value", "scale_factor", "add_offset"))
             steps = range(len(times)) if len(dnames) == 3 else [None]
             is_record = len(dnames) == 3 and dims[v["dimids"][0]][1] == 0
             for k in steps:
@@ -232,7 +233,7 @@ def describe_file(path: str) -> tuple[list, list]:
                 slices.append({
                     "path": path, "variable": var_name, "time_index": k, "time_value": times[k] if k is not None else None,
                     "time_units": time_units, "offset": int(offset), "nbytes": ny * nx * size, "dtype": code,
-                    "lats": coords["lat"], "lons": coords["lon"], "fill": fill, "scale": scale, "shift": shift, "status": "ok",
+                    "lats": coords["lat"], "lons": coords["lon"], "fill": fill, "missing": missing, "scale": scale, "shift": shift, "status": "ok",
                 })
     return inventory, slices
 
@@ -291,7 +292,7 @@ def ingest_netcdf(spark: SparkSession, folder: str, pattern: str = "*.nc") -> Da
                     continue
                 ny, nx = len(d["lats"]), len(d["lons"])
                 vals = np.frombuffer(raw, dtype=d["dtype"]).astype(np.float64)
-                fills = vals == d["fill"] if d["fill"] is not None else None
+                fills = np.isnan(vals) | np.isin(vals, [x for x in (d["fill"], d["missing"]) if x is not None])
                 vals = vals * (1.0 if d["scale"] is None else d["scale"]) + (d["shift"] or 0.0)
                 rr, cc = np.divmod(np.arange(ny * nx), nx)
                 yield pa.RecordBatch.from_pydict({

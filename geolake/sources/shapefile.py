@@ -12,7 +12,7 @@ from __future__ import annotations
 import struct
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -21,7 +21,7 @@ from geolake.functions.geometry import GEOMETRY_TYPE
 
 _SHAPES_SCHEMA = T.StructType(
     [
-        T.StructField("layer", T.StringType()),
+        T.StructField("stem", T.StringType()),
         T.StructField("record_no", T.IntegerType()),
         T.StructField("shape_type", T.IntegerType()),
         T.StructField("status", T.StringType()),
@@ -30,7 +30,7 @@ _SHAPES_SCHEMA = T.StructType(
 )
 _ATTRS_SCHEMA = T.StructType(
     [
-        T.StructField("layer", T.StringType()),
+        T.StructField("stem", T.StringType()),
         T.StructField("record_no", T.IntegerType()),
         T.StructField("deleted", T.BooleanType()),
         T.StructField("attributes", T.MapType(T.StringType(), T.StringType())),
@@ -40,9 +40,9 @@ _SHAPES_ARROW = to_arrow_schema(_SHAPES_SCHEMA)
 _ATTRS_ARROW = to_arrow_schema(_ATTRS_SCHEMA)
 
 
-def _layer_of(path: str) -> str:
-    name = path.rsplit("/", 1)[-1]
-    return name.rsplit(".", 1)[0]
+def _stem() -> Column:
+    """Path of a file without its ending, which the files of one layer share."""
+    return F.regexp_replace("path", r"\.[^./]*$", "").alias("stem")
 
 
 def _vertex(x, y):
@@ -128,8 +128,8 @@ def decode_dbf(content: bytes, encoding: str = "utf-8"):
     for i in range(n_records):
         start = header_len + i * record_len
         rec = content[start:start + record_len]
-        if len(rec) < record_len:
-            break
+        if len(rec) < record_len:  # a table cut short; its last shapes are left without attributes
+            return
         values, off = {}, 1
         for name, width in fields:
             raw = rec[off:off + width]
@@ -145,79 +145,75 @@ def decode_dbf(content: bytes, encoding: str = "utf-8"):
 def _files(spark: SparkSession, folder: str, ext: str) -> DataFrame:
     return (
         spark.read.format("binaryFile").option("pathGlobFilter", f"*.{ext}").option("recursiveFileLookup", "true").load(folder)
-        .select("path", "content")
+        .select(_stem(), "content")
     )
 
 
 def read_shapes(spark: SparkSession, folder: str) -> DataFrame:
-    """layer, record_no, shape_type, status, geom for every record of every .shp file."""
+    """stem, record_no, shape_type, status, geom for every record of every .shp file."""
 
     def run(batches):
         for batch in batches:
-            out = {"layer": [], "record_no": [], "shape_type": [], "status": [], "geom": []}
-            for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
+            out = {"stem": [], "record_no": [], "shape_type": [], "status": [], "geom": []}
+            for stem, content in zip(batch.column("stem").to_pylist(), batch.column("content").to_pylist()):
                 for rec_no, stype, status, geom in decode_shp(content):
-                    out["layer"].append(_layer_of(path))
+                    out["stem"].append(stem)
                     out["record_no"].append(rec_no)
                     out["shape_type"].append(stype)
                     out["status"].append(status)
                     out["geom"].append(geom)
             yield pa.RecordBatch.from_pydict(out, schema=_SHAPES_ARROW)
 
-    return _files(spark, folder, "shp").repartition("path").mapInArrow(run, _SHAPES_SCHEMA)
+    return _files(spark, folder, "shp").repartition("stem").mapInArrow(run, _SHAPES_SCHEMA)
 
 
 def read_attributes(spark: SparkSession, folder: str, encodings: DataFrame) -> DataFrame:
-    """layer, record_no, deleted, attributes (text by field name) of every .dbf file."""
-    files = _files(spark, folder, "dbf").withColumn("layer", F.regexp_extract("path", r"([^/]+)\.dbf$", 1))
-    # One encoding row per layer: bounded by the number of .cpg files, not by records.
-    files = files.join(F.broadcast(encodings), "layer", "left")
+    """stem, record_no, deleted, attributes (text by field name) of every .dbf file."""
+    files = _files(spark, folder, "dbf").join(encodings, "stem", "left")
 
     def run(batches):
         for batch in batches:
-            out = {"layer": [], "record_no": [], "deleted": [], "attributes": []}
+            out = {"stem": [], "record_no": [], "deleted": [], "attributes": []}
             cols = batch.to_pydict()
-            for layer, content, enc in zip(cols["layer"], cols["content"], cols["encoding"]):
+            for stem, content, enc in zip(cols["stem"], cols["content"], cols["encoding"]):
                 for rec_no, deleted, values in decode_dbf(content, enc or "utf-8"):
-                    out["layer"].append(layer)
+                    out["stem"].append(stem)
                     out["record_no"].append(rec_no)
                     out["deleted"].append(deleted)
                     out["attributes"].append(list(values.items()))
             yield pa.RecordBatch.from_pydict(out, schema=_ATTRS_ARROW)
 
-    return files.select("layer", "content", "encoding").repartition("layer").mapInArrow(run, _ATTRS_SCHEMA)
+    return files.select("stem", "content", "encoding").repartition("stem").mapInArrow(run, _ATTRS_SCHEMA)
 
 
 def _sidecars(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    prj = _files(spark, folder, "prj").select(
-        F.regexp_extract("path", r"([^/]+)\.prj$", 1).alias("layer"), F.decode("content", "UTF-8").alias("prj")
-    )
+    prj = _files(spark, folder, "prj").select("stem", F.decode("content", "UTF-8").alias("prj"))
     srid = (
         F.when(F.upper("prj").contains("RGF93") & F.upper("prj").contains("LAMBERT"), F.lit(2154))
         .when(F.upper("prj").contains("MERCATOR") & F.upper("prj").contains("PSEUDO"), F.lit(3857))
         .when(F.upper("prj").rlike("WGS[ _]?(19)?84"), F.lit(4326))
         .otherwise(F.lit(0))
     )
-    prj = prj.select("layer", srid.alias("srid"))
-    cpg = _files(spark, folder, "cpg").select(
-        F.regexp_extract("path", r"([^/]+)\.cpg$", 1).alias("layer"),
-        F.lower(F.trim(F.decode("content", "UTF-8"))).alias("encoding"),
-    )
-    cpg = cpg.select("layer", F.when(F.col("encoding").isin("utf-8", "utf8", "65001"), "utf-8").otherwise(F.lit("latin-1")).alias("encoding"))
+    prj = prj.select("stem", srid.alias("srid"))
+    cpg = _files(spark, folder, "cpg").select("stem", F.lower(F.trim(F.decode("content", "UTF-8"))).alias("encoding"))
+    cpg = cpg.select("stem", F.when(F.col("encoding").isin("utf-8", "utf8", "65001"), "utf-8").otherwise(F.lit("latin-1")).alias("encoding"))
     return prj, cpg
 
 
 def ingest_shapefiles(spark: SparkSession, folder: str) -> DataFrame:
     """All layers of a folder as one spatial table: layer, record_no, geom (with the layer's SRID),
-    attributes, status. Deleted attribute records are left out."""
+    attributes, status. Deleted attribute records are left out. Shapes that a layer's attribute table
+    ends before have the status ``no_attributes``. Files belong together by their whole path."""
     prj, cpg = _sidecars(spark, folder)
     shapes = read_shapes(spark, folder)
-    attrs = read_attributes(spark, folder, cpg).filter(~F.col("deleted")).drop("deleted")
-    # One projection row per layer: bounded by the number of .prj files, not by records.
-    out = shapes.join(attrs, ["layer", "record_no"], "left").join(F.broadcast(prj), "layer", "left")
+    attrs = read_attributes(spark, folder, cpg)
+    tables = _files(spark, folder, "dbf").select("stem", F.lit(True).alias("has_table"))
+    out = shapes.join(attrs, ["stem", "record_no"], "left").join(prj, "stem", "left").join(tables, "stem", "left")
+    without = F.col("has_table") & F.col("deleted").isNull() & (F.col("status") == "ok")
     srid = F.coalesce(F.col("srid"), F.lit(0))
     return out.select(
-        "layer", "record_no",
+        F.element_at(F.split("stem", "/"), -1).alias("layer"), "record_no",
         F.when(F.col("geom").isNotNull(), F.col("geom").withField("srid", srid)).alias("geom"),
-        "attributes", "status",
+        F.when(~F.col("deleted"), F.col("attributes")).alias("attributes"),
+        F.when(without, "no_attributes").otherwise(F.col("status")).alias("status"),
     )

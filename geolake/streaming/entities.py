@@ -44,12 +44,12 @@ def _latest_of(rows: DataFrame) -> DataFrame:
 
 def merge_state(state: DataFrame | None, incoming: DataFrame) -> DataFrame:
     """Keep, per id, the row with the highest version of the previous state and the incoming
-    state rows (both in snapshot-state form)."""
+    state rows (both in snapshot-state form). With equal versions the stored row stays."""
     if state is None:
         return incoming
-    both = state.select(*_SNAPSHOT_COLS).unionByName(incoming)
+    both = state.select(*_SNAPSHOT_COLS, F.lit(1).alias("_stored")).unionByName(incoming.select(*_SNAPSHOT_COLS, F.lit(0).alias("_stored")))
     packed = F.struct(*[F.col(c) for c in _SNAPSHOT_COLS if c not in ("id", "version")])
-    best = both.groupBy("id").agg(F.max_by(packed, F.col("version")).alias("_r"), F.max("version").alias("version"))
+    best = both.groupBy("id").agg(F.max_by(packed, F.struct("version", "_stored")).alias("_r"), F.max("version").alias("version"))
     return best.select("id", *[F.col(f"_r.{c}").alias(c) for c in _SNAPSHOT_COLS if c not in ("id", "version")], "version").select(*_SNAPSHOT_COLS)
 
 

@@ -1,5 +1,6 @@
 """Delimited text comes back unchanged, and lines that do not fit keep their text and reason."""
 
+import pytest
 from pyspark.sql import types as T
 
 from geolake.sources.delimited import read_delimited
@@ -14,3 +15,13 @@ def test_awkward_values_and_bad_lines(spark, tmp_path):
     rows, bad = read_delimited(spark, str(tmp_path), COLUMNS, separator=";")
     assert sorted(map(tuple, rows.collect())) == list(enumerate(values))
     assert {(r.raw.strip(), r.reason) for r in bad.collect()} == {("short", "wrong number of fields"), ("x;abc", "n is not int")}
+
+
+@pytest.mark.parametrize("line_breaks", [True, False])
+def test_files_with_another_column_order_are_refused(spark, tmp_path, line_breaks):
+    (tmp_path / "a.csv").write_text("n,text\n1,2\n")
+    rows, bad = read_delimited(spark, str(tmp_path), COLUMNS, line_breaks=line_breaks)
+    assert [tuple(r) for r in rows.collect()] == [(1, "2")] and bad.count() == 0
+    (tmp_path / "b.csv").write_text("text,n\n20,10\n")
+    with pytest.raises(Exception, match=r"\.csv"):
+        read_delimited(spark, str(tmp_path), COLUMNS, line_breaks=line_breaks)

@@ -109,3 +109,13 @@ def test_extraction_writes_below_each_output_folder(spark, small_dir, tmp_path):
     written = spark.read.csv(str(tmp_path / "job/exports/out/a/request_1"), header=True)
     assert written.count() == len(rows) and written.columns == ["request_id", "id", "area_id", "date", "air_quality", "distance_m"]
     assert not Path(tmp_path / "job/exports/out/b").exists()
+
+
+def test_a_rerun_keeps_no_rows_of_years_without_matches(spark, small_dir, tmp_path):
+    """The second run gets the same files with every member moved far away (made up)."""
+    lines = read_table(spark, small_dir, "delivery_lines")
+    lines.write.parquet(str(tmp_path / "first" / "delivery_lines.parquet"))
+    moved = F.when(F.col("path").contains("/cohort/"), F.regexp_replace("line", r"Point\([^)]*\)", "Point(-60.0,10.0)")).otherwise(F.col("line"))
+    lines.withColumn("line", moved).write.parquet(str(tmp_path / "second" / "delivery_lines.parquet"))
+    assert cohort.cohort_air_ingestion(spark, str(tmp_path / "first"), str(tmp_path / "out")).count() > 0
+    assert cohort.cohort_air_ingestion(spark, str(tmp_path / "second"), str(tmp_path / "out")).count() == 0

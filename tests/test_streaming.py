@@ -78,3 +78,11 @@ def test_counts_stream_matches_batch(spark):
     want = {r["insee"]: r["hospital_count"] for r in count_per_zone(ent.current_facilities(allrows), zones).collect()}
     assert got == want == {"A": 1, "B": 1, "C": 1}
     assert F is not None
+
+
+def test_an_equal_version_changes_nothing(spark):
+    """A made-up second row with the stored version but another place."""
+    columns = "id long, type tinyint, latitude double, longitude double, tags map<string,string>, version int, timestamp timestamp, visible boolean"
+    row = lambda lat: spark.createDataFrame([(1, 0, lat, 1.0, None, 3, dt.datetime(2020, 1, 1), True)], columns)
+    assert st.merge_state(row(5.0), row(9.0)).first().latitude == 5.0
+    assert st.merge_state(row(9.0), row(5.0)).first().latitude == 9.0
