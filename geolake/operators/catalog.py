@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from geolake.session import ensure_checkpoint_dir
+from geolake.session import ensure_checkpoint_dir, stored
 
 #: Default dotted prefix of the lake's tables: service.database.schema.
 DEFAULT_PREFIX = "lake.geo_db.geography"
@@ -364,6 +364,24 @@ def trace(edges: DataFrame, starts: DataFrame, max_depth: int | None = None) ->
     return out.select("run", "start", "table", F.col("depth").cast("int"))
 
 
+def suppression_impact(mappings: DataFrame, suppressed: DataFrame) -> DataFrame:
+    """Columns that derive from suppressed tables (``table``), directly or through others.
+
+    ``mappings`` lead from (src_tab_name, src_col_name) to (dest_tab_name, dest_col_name). Each
+    affected column has the fewest mappings from a suppressed table and the names of all of them.
+    Columns of suppressed tables are passed through but not listed.
+    """
+    edges = mappings.select(F.array("src_tab_name", "src_col_name").alias("src"), F.array("dest_tab_name", "dest_col_name").alias("dst"))
+    starts = suppressed.select(F.array("table").alias("start")).distinct()
+    # A table itself leads to what derives from any of its columns.
+    first = edges.withColumn("src", F.slice("src", 1, 1)).join(starts.withColumnRenamed("start", "src"), "src", "left_semi")
+    edges = stored(edges.union(first).distinct().withColumn("run", F.lit(0)), "column-edges")
+    found = trace(edges, starts.withColumn("run", F.lit(0)))
+    found = found.select(F.col("start")[0].alias("by"), F.col("table")[0].alias("table"), F.get("table", F.lit(1)).alias("column"), "depth")
+    found = found.filter("depth > 0").join(suppressed.select("table").distinct(), "table", "left_anti")
+    return found.groupBy("table", "column").agg(F.min("depth").alias("depth"), F.sort_array(F.collect_set("by")).alias("suppressed_by"))
+
+
 def keyword_scores(entities: DataFrame, keywords: Sequence[str]) -> DataFrame:
     """score = distinct keywords equal to a token of lower(name) or lower(description)."""
     kw = F.array(*[F.lit(k.lower()) for k in keywords])

@@ -89,6 +89,12 @@ def delete_catalog_subtrees(spark: SparkSession, data_dir: str, out_dir: str | N
     return deleted
 
 
+def suppression_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Columns that lose a source when the suppressed tables are deleted."""
+    roots = cat.winning_rows(_t(spark, data_dir), ["table"], ["creation", "description", "suppression"]).filter("suppression IS NOT NULL")
+    return cat.suppression_impact(read_table(spark, data_dir, "lineage_mappings"), roots.select("table"))
+
+
 def find_columns(spark: SparkSession, data_dir: str, names=("geometry", "insee", "location")) -> DataFrame:
     """Dictionary columns whose name equals one of ``names`` exactly, with their fqn."""
     cols = _c(spark, data_dir).filter(F.col("var").isin(*names)).select(F.col("var").alias("name"), "table").distinct()

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geolake.operators import profiling as prof
+from geolake.operators.discovery import keys_and_dependencies
+from geolake.operators.growing_profile import add_deliveries, read_profile
 from geolake.session import read_table, work_dir
 
 #: Numeric columns of the census extract.
@@ -73,6 +75,19 @@ def duplicates_and_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return prof.duplicates_and_keys(_census(spark, data_dir), cands)
 
 
+def discover_keys_and_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every minimal key and dependency of the census extract, over column sets of any size."""
+    return keys_and_dependencies(_census(spark, data_dir))
+
+
+def growing_table_profile(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The profile of the map extract after the delivery of each year."""
+    root = root or work_dir(spark, "growing_profile")
+    columns = {name: F.col(name) for name in ("id", "latitude", "longitude", "info.version", "info.uid", "info.changeset")}
+    add_deliveries(read_table(spark, data_dir, "osm_entities"), columns, F.year("info.timestamp"), root)
+    return read_profile(spark, root).withColumnRenamed("delivery", "year")
+
+
 def outlier_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tukey-fence outlier counts of the census numeric columns."""
     return prof.outlier_profile(_census(spark, data_dir), CENSUS_NUMERIC)
