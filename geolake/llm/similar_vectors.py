@@ -190,7 +190,9 @@ def _links_inside(members: DataFrame, size: int, least: float) -> DataFrame:
     same = ["root", "row", "unit", "core"]
     members = blocks.select(*same, F.lit(False).alias("probe"), _one_of("parts").alias("part"), _each_of("probes").alias("block"))
     probes = blocks.filter("not core").select(*same, F.lit(True).alias("probe"), _each_of("parts").alias("part"), _one_of("probes").alias("block"))
-    compared = members.union(probes).groupBy("root", "part", "block").applyInArrow(_counted(size, least), "row long, links long")
+    # One key made of three: with the root as a key of its own, Spark would leave all blocks of a component in one task.
+    group = F.struct("root", "part", "block").alias("group")
+    compared = members.union(probes).select("row", "unit", "core", "probe", group).groupBy("group").applyInArrow(_counted(size, least), "row long, links long")
     return close.union(compared).groupBy("row").agg(F.sum("links").alias("links"))
 
 
