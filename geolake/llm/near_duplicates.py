@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geolake.llm.shingles import mixed, runs, shingles, uniform
+from geolake.llm.workers import release_memory
 from geolake.session import stored
 
 #: Texts that agree in 0.8 of all shingles share none of 32 bands of 6 registers once in 17,000 cases.
@@ -27,7 +28,7 @@ BANDS, BAND_REGISTERS = 32, 6
 DRAWS = 3
 
 #: Texts are signed together until they have about so many shingles.
-_SIGNED_TOGETHER = 600_000
+_SIGNED_TOGETHER = 150_000
 
 
 def prob_min_hash(doc: np.ndarray, shingle: np.ndarray, weight: np.ndarray, texts: int, registers: int) -> np.ndarray:
@@ -90,6 +91,7 @@ def _signatures(size: int):
                     texts = at + words.texts - since
                     yield signed(batch.column(0).slice(since, texts), parts, texts)
                     parts, since, many = [], at + words.texts, 0
+        release_memory()
 
     return sign
 
@@ -105,6 +107,7 @@ def _shingle_sets(size: int):
                 bounds = np.searchsorted(doc, np.arange(words.texts + 1)).astype(np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(bounds), pa.array(found.view(np.int64)))
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, words.texts), lists], names=["key", "shingles"])
+        release_memory()
 
     return sets
 
