@@ -4,13 +4,13 @@ Each shingle sends out random arrivals at a rate that is its weight; every regis
 shingle that arrives first, so two texts agree in a register with their probability Jaccard
 similarity. A shingle stops as soon as its next arrival comes later than the last register needs.
 Registers are joined into bands, texts that share a band are compared by their whole shingle sets
-unless others already link them, and links become classes.
+unless others already link them, and links become classes. In groups of many variants, texts are
+described by their differences from what most of the group holds, which shows who can be alike.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +24,11 @@ from geolake.session import stored
 #: Texts that agree in 0.8 of all shingles share none of 32 bands of 6 registers once in 17,000 cases.
 BANDS, BAND_REGISTERS = 32, 6
 
-#: Texts that those with a rare shingle in common are compared with before all pairs still apart are.
-DRAWS = 3
+#: Texts of one large group are spread over so many tasks when something of their group is joined to them.
+_GROUP_PARTS = 64
+
+#: Allows for rounding where numbers of shingles are compared with fractions of them.
+_ROUNDING = 1e-9
 
 #: Texts are signed together until they have about so many shingles.
 _SIGNED_TOGETHER = 150_000
@@ -119,44 +122,26 @@ def _alike(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
     return stored(shared.filter(F.col("shared") >= least * (F.col("total") - F.col("shared"))).select("a", "b").distinct(), "near-links")
 
 
-def _drawn(rows: DataFrame, draw: int) -> DataFrame:
+def _drawn(rows: DataFrame) -> DataFrame:
     """(band, node, n, b, b_n): every text of a bucket beside one ``b`` of them, drawn anew in every band."""
-    turn = F.struct(F.xxhash64("node", "band", F.lit(draw)).alias("turn"), "node", "n")
+    turn = F.struct(F.xxhash64("node", "band").alias("turn"), "node", "n")
     drawn = rows.groupBy("band").agg(F.min(turn).alias("drawn"), F.count("*").alias("many")).filter("many > 1")
     rows = rows.join(drawn, "band").filter("node <> drawn.node")
     return stored(rows.select("band", "node", "n", F.col("drawn.node").alias("b"), F.col("drawn.n").alias("b_n")), "near-buckets")
 
 
-def _apart(rows: DataFrame, root: DataFrame) -> DataFrame:
-    """(band, node, n, root_a, root_b): texts in another class than the drawn one of their bucket, and both classes."""
-    mine, drawn = root.withColumnRenamed("root", "root_a"), root.selectExpr("node AS b", "root AS root_b")
-    apart = rows.join(mine, "node", "left").join(drawn, "b", "left")
-    apart = apart.select("band", "node", "n", F.coalesce("root_a", "node").alias("root_a"), F.coalesce("root_b", "b").alias("root_b"))
-    return stored(apart.filter("root_a <> root_b"), "near-apart")
-
-
-def _unlinked_pairs(rows: DataFrame, root: DataFrame, least: float) -> DataFrame:
-    """Pairs that share a bucket but not a class: one of them is always apart from the drawn text."""
-    apart = _apart(rows, root).drop("root_b")
-    members = rows.selectExpr("band", "node AS b", "n AS b_n").union(rows.select("band", "b", "b_n").distinct())
-    members = members.join(root.selectExpr("node AS b", "root AS root_b"), "b", "left").withColumn("root_b", F.coalesce("root_b", "b"))
-    return stored(_near_in_size(apart.join(members, "band").filter("root_a <> root_b"), least), "near-unlinked")
-
-
 def _links(nodes: DataFrame, docs: DataFrame, kind: str, size: int, least: float) -> DataFrame:
-    """Pairs (a, b) of similar texts that connect every text with those it shares a band with.
+    """Pairs (a, b) of similar texts that connect all similar texts that share a band.
 
-    In each band's bucket all texts are compared with a drawn one, which links most of them. Texts left
-    in other classes than the drawn one are compared among themselves by their rarest shingles, and
-    those that are still apart with every text of their buckets that is not in their class.
+    In each band's bucket all texts are compared with a drawn one, which links most of them. Where a
+    bucket still holds several classes, the differences of its texts lead to the other links.
     """
-    rows = _drawn(nodes.select("node", "n", F.explode("bands").alias("band")), 0)
+    rows = _drawn(nodes.select("node", "n", F.explode("bands").alias("band")))
     wanted = stored(rows.selectExpr("node AS key").union(rows.selectExpr("b AS key")).distinct(), "near-wanted")
     sets = stored(docs.join(wanted, "key", "left_semi").mapInArrow(_shingle_sets(size), f"key {kind}, shingles array<long>"), "near-sets")
     links = _alike(_near_in_size(rows, least), sets, least)
-    apart = sets.join(_apart(rows, classes(links)).selectExpr("node AS key").distinct(), "key", "left_semi")
-    links = links.union(_alike(_rare_pairs(apart, least), sets, least))
-    return links.union(_alike(_unlinked_pairs(rows, classes(links), least), sets, least))
+    differences = _differences(sets, _groups(rows, wanted, links), least)
+    return links.union(_central_links(differences)).union(_differing_links(differences, least))
 
 
 def _near_in_size(rows: DataFrame, least: float) -> DataFrame:
@@ -164,22 +149,80 @@ def _near_in_size(rows: DataFrame, least: float) -> DataFrame:
     return rows.filter(F.least("n", "b_n") >= least * F.greatest("n", "b_n")).selectExpr("node AS a", "b").distinct()
 
 
-def _rare_pairs(sets: DataFrame, least: float) -> DataFrame:
-    """Likely pairs, to link most texts cheaply: they share one of the rarest shingles of both.
+def _groups(rows: DataFrame, wanted: DataFrame, links: DataFrame) -> DataFrame:
+    """(key, root, group, part, members) of texts whose buckets hold several classes.
 
-    With shingles in a common order, sets of similarity ``least`` meet within the first
-    n - ceil(least * n) + 1 of each. Rare ones come first, so most of them lead to two texts and few
-    to a common passage. Where more texts share one, each is again compared with drawn ones: a text
-    gets ``DRAWS`` partners for each of its rare shingles, and pairs still grow with the rows.
+    Texts of one bucket are in one group, and ``root`` is their class so far.
+    """
+    roots = classes(links)
+    mine, drawn = roots.withColumnRenamed("root", "root_a"), roots.selectExpr("node AS b", "root AS root_b")
+    apart = rows.select("node", "b").distinct().join(mine, "node", "left").join(drawn, "b", "left")
+    apart = apart.filter(F.coalesce("root_a", "node") != F.coalesce("root_b", "b")).selectExpr("node AS a", "b")
+    groups = classes(links.union(apart))
+    texts = wanted.join(roots.withColumnRenamed("node", "key"), "key", "left").join(groups.selectExpr("node AS key", "root AS group"), "key", "left")
+    part = F.pmod(F.xxhash64("key"), F.lit(_GROUP_PARTS)).alias("part")
+    texts = stored(texts.select("key", F.coalesce("root", "key").alias("root"), F.coalesce("group", "key").alias("group"), part), "near-members")
+    several = texts.groupBy("group").agg(F.count("*").alias("members"), F.min("root").alias("low"), F.max("root").alias("high")).filter("low <> high")
+    return stored(_beside_group(texts, several.select("group", "members")), "near-groups")
+
+
+def _beside_group(texts: DataFrame, groups: DataFrame) -> DataFrame:
+    """Texts with the row of their group, which is copied so that a large group need not lie in one task."""
+    return texts.join(texts.select("group", "part").distinct().join(groups, "group"), ["group", "part"])
+
+
+def _differences(sets: DataFrame, groups: DataFrame, least: float) -> DataFrame:
+    """Every grouped text as ``diff``, its differences from the core: the shingles that half of its group holds.
+
+    Two texts differ in as many shingles as their ``diff`` sets do. They are similar if that is at most
+    a share of both sizes. ``slack`` is what a text's own differences exceed its part of that by, so
+    similar texts have at least (slack + slack) / 2 differences in common. ``center`` is the text of the
+    group with the least slack, and ``central`` texts are similar to it whatever they share.
+    """
+    share = (1 - least) / (1 + least)
+    texts = sets.join(groups, "key")
+    times = texts.select("group", "members", F.explode("shingles").alias("shingle")).groupBy("group", "members", "shingle").agg(F.count("*").alias("times"))
+    core = times.groupBy("group").agg(F.collect_list(F.when(F.expr("2 * times >= members"), F.col("shingle"))).alias("core"))
+    diff = F.concat(F.array_except("shingles", "core"), F.array_except("core", "shingles"))
+    texts = _beside_group(texts, core).select("key", "root", "group", "part", F.size("shingles").alias("n"), F.size("core").alias("core_n"), diff.alias("diff"))
+    texts = stored(texts.withColumn("slack", F.size("diff") - share * F.col("n")), "near-differences")
+    center = texts.groupBy("group").agg(F.min(F.struct("slack", "key")).alias("center"))
+    texts = _beside_group(texts, center).withColumn("central", F.col("slack") + F.col("center.slack") <= _ROUNDING)
+    # No partner has less slack than the center, nor than a text of the nearest size to the core that is still similar.
+    nearest = F.greatest(least * F.col("n"), F.least(F.col("n") / least, F.col("core_n")))
+    partner = F.greatest(F.abs(nearest - F.col("core_n")) - share * nearest, F.when(F.col("central"), -F.col("center.slack")).otherwise(F.col("center.slack")))
+    needed = F.greatest(F.lit(1), F.ceil((F.col("slack") + partner) / 2 - _ROUNDING)).cast("int")
+    return stored(texts.select("key", "root", "group", "n", "diff", "slack", "central", F.col("center.key").alias("center"), needed.alias("needed")), "near-slack")
+
+
+def _central_links(texts: DataFrame) -> DataFrame:
+    """Links (a, b) that need no comparison: the texts have too few differences to be unlike."""
+    return texts.filter("central AND key <> center").selectExpr("key AS a", "center AS b")
+
+
+def _differing_links(texts: DataFrame, least: float) -> DataFrame:
+    """Links (a, b) between texts of one group that are in no common class yet.
+
+    With differences in a common order, two texts that must share k of them meet before the last k - 1
+    of each. Rare ones come first, and where they meet, enough must be left on both sides.
     """
-    each = sets.select("key", F.explode("shingles").alias("shingle"))
-    often = each.groupBy("shingle").agg(F.count("*").alias("times"))
-    ordered = each.join(often, "shingle").groupBy("key").agg(F.sort_array(F.collect_list(F.struct("times", "shingle"))).alias("found"))
-    n = F.size("found")
-    first = ordered.select("key", n.alias("n"), F.explode(F.slice("found", F.lit(1), n - F.ceil(n * least - 1e-9).cast("int") + 1)).alias("one"))
-    first = first.filter("one.times > 1").select("n", F.col("one.shingle").alias("band"), F.col("key").alias("node"))
-    first = stored(first, "near-rare")
-    return _near_in_size(reduce(DataFrame.union, [_drawn(first, draw) for draw in range(DRAWS)]), least)
+    about = ["key", "root", "group", "n", "slack", "central", "needed"]
+    each = texts.select(*about, F.explode("diff").alias("shingle"))
+    often = each.groupBy("group", "shingle").agg(F.count("*").alias("times")).filter("times > 1")
+    found = each.join(often, ["group", "shingle"]).groupBy(*about).agg(F.sort_array(F.collect_list(F.struct("times", "shingle"))).alias("found"))
+    found = found.withColumn("many", F.size("found")).filter("many >= needed")
+    first = found.select(*about, "many", F.posexplode(F.expr("slice(found, 1, many - needed + 1)")).alias("place", "one"))
+    first = stored(first.select("key", "root", "group", "n", "slack", "central", F.col("one.shingle").alias("shingle"), F.expr("many - place").alias("left")), "near-first")
+    other = first.select("group", "shingle", *(F.col(c).alias(f"b_{c}") for c in ("key", "root", "n", "slack", "central", "left")))
+    able = (
+        F.expr("key < b_key AND root <> b_root AND NOT (central AND b_central)")
+        & (F.least("n", "b_n") >= least * F.greatest("n", "b_n") - _ROUNDING)
+        & (2 * F.least("left", "b_left") >= F.col("slack") + F.col("b_slack") - _ROUNDING)
+    )
+    pairs = stored(first.join(other, ["group", "shingle"]).filter(able).selectExpr("key AS a", "b_key AS b").distinct(), "near-pairs")
+    both = pairs.join(texts.selectExpr("key AS a", "diff AS da", "slack AS sa"), "a").join(texts.selectExpr("key AS b", "diff AS db", "slack AS sb"), "b")
+    alike = 2 * F.size(F.array_intersect("da", "db")) >= F.col("sa") + F.col("sb") - _ROUNDING
+    return stored(both.filter(alike).select("a", "b").distinct(), "near-links")
 
 
 def classes(links: DataFrame) -> DataFrame:
