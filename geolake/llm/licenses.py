@@ -1,11 +1,14 @@
 """Licence notices in texts, recognized sentence by sentence.
 
 Normalized sentences are looked up among known licence sentences. The identifiers found in a text,
-in order, are then matched against rules: sequences of identifiers that make up a licence.
+in order, are then matched against rules: sequences of identifiers that make up a licence. Where
+several rules start at a sentence, the longest one that fits wins.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +26,23 @@ SENTENCES = {
     "gpl3-notice": "This work is licensed under the GNU General Public License, version 3.",
     "gpl-title": "This program is free software:",
     "gpl-grant": "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    "gpl-foundation": "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation;",
+    "agpl-grant": "you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    "lgpl-grant": "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    "lgpl-foundation": "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation;",
+    "from-version-2": "either version 2 of the License, or (at your option) any later version.",
+    "from-version-2.1": "either version 2.1 of the License, or (at your option) any later version.",
+    "from-version-3": "either version 3 of the License, or (at your option) any later version.",
+    "apache-title": "Apache License",
+    "gpl-name": "GNU GENERAL PUBLIC LICENSE",
+    "lgpl-name": "GNU LESSER GENERAL PUBLIC LICENSE",
+    "agpl-name": "GNU AFFERO GENERAL PUBLIC LICENSE",
+    "mpl-title": "Mozilla Public License Version 2.0",
+    "january-2004": "Version 2.0, January 2004",
+    "june-1991": "Version 2, June 1991",
+    "february-1999": "Version 2.1, February 1999",
+    "june-2007": "Version 3, 29 June 2007",
+    "november-2007": "Version 3, 19 November 2007",
     "bsd-grant": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
     "bsd-source": "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.",
     "bsd-binary": "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.",
@@ -46,8 +66,24 @@ RULES = [
     ("Apache-2.0", "permissive", ["apache-grant", "apache-condition"]),
     ("GPL-3.0", "copyleft", ["gpl3-notice"]),
     ("GPL-3.0", "copyleft", ["gpl-title", "gpl-grant"]),
+    ("GPL-2.0", "copyleft", ["gpl-foundation", "from-version-2"]),
+    ("GPL-3.0", "copyleft", ["gpl-foundation", "from-version-3"]),
+    ("LGPL-2.1", "copyleft", ["lgpl-foundation", "from-version-2.1"]),
+    ("LGPL-3.0", "copyleft", ["lgpl-foundation", "from-version-3"]),
+    ("LGPL-3.0", "copyleft", ["lgpl-grant"]),
+    ("AGPL-3.0", "copyleft", ["agpl-grant"]),
+    ("Apache-2.0", "permissive", ["apache-title", "january-2004"]),
+    ("GPL-2.0", "copyleft", ["gpl-name", "june-1991"]),
+    ("GPL-3.0", "copyleft", ["gpl-name", "june-2007"]),
+    ("LGPL-2.1", "copyleft", ["lgpl-name", "february-1999"]),
+    ("LGPL-3.0", "copyleft", ["lgpl-name", "june-2007"]),
+    ("AGPL-3.0", "copyleft", ["agpl-name", "november-2007"]),
+    ("MPL-2.0", "copyleft", ["mpl-title"]),
     ("BSD-2-Clause", "permissive", ["bsd-grant", "bsd-source", "bsd-binary"]),
     ("BSD-3-Clause", "permissive", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-names"]),
+    # The copyright line of these licences ends with a reservation that the grant then takes back.
+    ("BSD-2-Clause", "permissive", ["reserved", "bsd-grant", "bsd-source", "bsd-binary"]),
+    ("BSD-3-Clause", "permissive", ["reserved", "bsd-grant", "bsd-source", "bsd-binary", "bsd-names"]),
     ("ISC", "permissive", ["isc-grant"]),
     ("MPL-2.0", "copyleft", ["mpl-notice"]),
     ("Unlicense", "public domain", ["unlicense-grant"]),
@@ -58,8 +94,14 @@ RULES = [
     ("all-rights-reserved", "proprietary", ["reserved"]),
 ]
 
-#: Spaces after punctuation, but not between "v." and a version number.
-_SENTENCE_END = r"(?<=[.;:!?])(?!(?<=\\b[vV]\\.)\\s+\\d)\\s+"
+# Source files often name their licence in a tag of one line; GNU licences have two more identifiers each.
+for _name, _kind in sorted({(name, kind) for name, kind, _ in RULES if kind != "proprietary"}):
+    for _tag in [_name, f"{_name}-only", f"{_name}-or-later"] if "GPL" in _name else [_name]:
+        SENTENCES[f"tag-{_tag}"] = f"SPDX-License-Identifier: {_tag}"
+        RULES.append((_name, _kind, [f"tag-{_tag}"]))
+
+#: Spaces after punctuation, but not between "v." and a version number or inside a licence tag.
+_SENTENCE_END = r"(?<=[.;:!?])(?<!Identifier:)(?!(?<=\b[vV]\.)\s+\d)\s+"
 
 
 def normalized(sentence: Column) -> Column:
@@ -72,35 +114,39 @@ def known_sentences(spark: SparkSession) -> DataFrame:
     return rows.select("sentence_id", normalized(F.col("sentence")).alias("sentence"))
 
 
+def _line(ids: list[str]) -> str:
+    return "".join(f"<{i}>" for i in ids)
+
+
 def find_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: the key, its ``licenses`` and their ``kinds``, both sorted, and ``n_sentences``.
 
-    Sentences end at line ends or, for licence texts wrapped over several lines, only at
-    punctuation and blank lines; both readings count. ``n_sentences`` is the number of different known sentences found. Documents
-    without a notice, such as null and empty texts, have empty lists. Rows that repeat a key share
-    the notices of all its rows; rows without a key have empty lists.
+    Sentences end at punctuation and blank lines, so licence texts may be wrapped; each line of such a
+    sentence is looked up as well. ``n_sentences`` is the number of different known sentences found.
+    Documents without a notice, such as null and empty texts, have empty lists. Rows that repeat a key
+    share the notices of all its rows; rows without a key have empty lists.
     """
     spark = docs.sparkSession
     # Both constant tables above have a fixed, small size, so they are broadcast.
     sentences = F.broadcast(known_sentences(spark))
-    rules = spark.createDataFrame([(n, k, ids[0], f"|{'|'.join(ids)}|") for n, k, ids in RULES], "license string, kind string, sentence_id string, rule string")
-    by_line = F.expr(rf"split(text, '\\n+|{_SENTENCE_END}')")
-    wrapped = F.expr(rf"split(text, '\\n\\s*\\n|{_SENTENCE_END}')")
-    readings = F.array(F.struct(F.lit(0).alias("reading"), by_line.alias("parts")), F.struct(F.lit(1).alias("reading"), wrapped.alias("parts")))
-    parts = (
+    rules = F.broadcast(spark.createDataFrame([(_line(ids), name, kind) for name, kind, ids in RULES], "rule string, license string, kind string"))
+    longest_first = "|".join(re.escape(_line(ids)) for _, _, ids in sorted(RULES, key=lambda rule: -len(rule[2])))
+    lines = F.array_distinct(F.transform(F.concat(F.array("part"), F.split("part", r"\n+")), normalized))
+    found = (
         docs.filter(F.col(key).isNotNull() & F.col(text).isNotNull()).select(F.col(key).alias("key"), F.col(text).alias("text"))
-        .select("key", F.inline(readings)).select("key", "reading", F.posexplode("parts").alias("place", "part"))
+        .select("key", F.xxhash64("text").alias("version"), F.posexplode(F.split("text", rf"\n\s*\n|{_SENTENCE_END}")).alias("place", "part"))
         .filter(F.length("part") >= 10)
+        .select("key", "version", "place", F.posexplode(lines).alias("line", "sentence")).join(sentences, "sentence")
     )
-    found = parts.select("key", "reading", "place", normalized(F.col("part")).alias("sentence")).join(sentences, "sentence")
-    ordered = found.groupBy("key", "reading").agg(F.sort_array(F.collect_list(F.struct("place", "sentence_id"))).alias("found"))
-    ordered = ordered.select("key", F.col("found.sentence_id").alias("ids")).withColumn("line", F.concat(F.lit("|"), F.array_join("ids", "|"), F.lit("|")))
+    ordered = found.groupBy("key", "version").agg(F.array_sort(F.collect_set(F.struct("place", "line", "sentence_id"))).alias("found"))
+    ordered = ordered.select("key", F.col("found.sentence_id").alias("ids"))
+    matches = F.regexp_extract_all(F.concat(F.lit("<"), F.array_join("ids", "><"), F.lit(">")), F.lit(longest_first), F.lit(0))
     matched = (
-        ordered.select("key", "line", F.explode("ids").alias("sentence_id")).join(F.broadcast(rules), "sentence_id", "left")
+        ordered.select("key", "ids", F.explode_outer(matches).alias("rule")).join(rules, "rule", "left")
         .groupBy("key").agg(
-            F.sort_array(F.collect_set(F.when(F.expr("instr(line, rule) > 0"), F.col("license")))).alias("licenses"),
-            F.sort_array(F.collect_set(F.when(F.expr("instr(line, rule) > 0"), F.col("kind")))).alias("kinds"),
-            F.count_distinct("sentence_id").alias("n_sentences"),
+            F.sort_array(F.collect_set("license")).alias("licenses"),
+            F.sort_array(F.collect_set("kind")).alias("kinds"),
+            F.size(F.array_distinct(F.flatten(F.collect_set("ids")))).alias("n_sentences"),
         )
     )
     none = F.array().cast("array<string>")
