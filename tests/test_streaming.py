@@ -10,6 +10,7 @@ from geolake.functions import geometry as geo
 from geolake.operators import entities as ent
 from geolake.plans.facilities import count_per_zone
 from geolake.streaming import entities as st
+from geolake.streaming.deliveries import delivery_stream_ingest
 
 INFO = "struct<version:int, timestamp:timestamp, changeset:bigint, uid:int, user_sid:string, visible:boolean>"
 SCHEMA = (
@@ -86,3 +87,22 @@ def test_an_equal_version_changes_nothing(spark):
     row = lambda lat: spark.createDataFrame([(1, 0, lat, 1.0, None, 3, dt.datetime(2020, 1, 1), True)], columns)
     assert st.merge_state(row(5.0), row(9.0)).first().latitude == 5.0
     assert st.merge_state(row(9.0), row(5.0)).first().latitude == 9.0
+
+
+def _in_parts(spark, frame, name):
+    """A data folder whose table is itself a folder of several files."""
+    folder = tempfile.mkdtemp(prefix="tables-")
+    frame.repartition(3).write.parquet(os.path.join(folder, f"{name}.parquet"))
+    return folder
+
+
+def test_deliveries_stream_from_a_table_of_several_files(spark):
+    """Made-up deliveries: one member inside an area in 2021; other years lack their files."""
+    lines = {
+        "cohort": ["id,location,last_modification_date", "7,Point(2.05,46.05),01/02/2021"],
+        "air": ["id,location,air_quality,date", "3,POLYGON((2 46,2.1 46,2.1 46.1,2 46.1,2 46)),40,01/03/2021"],
+    }
+    rows = [(f"incoming/{d}/{d}_2021_x.csv", k, line, dt.datetime(2021, 5, 1)) for d, found in lines.items() for k, line in enumerate(found)]
+    folder = _in_parts(spark, spark.createDataFrame(rows, "path string, line_no int, line string, modified timestamp"), "delivery_lines")
+    found = delivery_stream_ingest(spark, folder).collect()
+    assert [tuple(r) for r in found] == [(2021, 7, 3, dt.date(2021, 3, 1), 40, 0.0)]
