@@ -15,18 +15,14 @@ from geolake.operators import entities as ent
 from geolake.operators import spatial
 from geolake.plans.communes import load_communes
 from geolake.session import ensure_checkpoint_dir, work_dir
-from geolake.streaming.batches import BucketedState, batch_path, committed, latest_committed, run_until_caught_up
+from geolake.streaming.batches import BucketedState, batch_path, committed, latest_committed, parquet_stream, run_until_caught_up
 
 _SNAPSHOT_COLS = ["id", "type", "latitude", "longitude", "tags", "version", "timestamp", "visible"]
 
 
 def entity_stream(spark: SparkSession, landing_dir: str, pattern: str = "osm_entities*.parquet", max_files: int | None = None) -> DataFrame:
     """Map-edit files landing in a folder, read as a stream (schema taken from what is there)."""
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(landing_dir).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(landing_dir)
+    return parquet_stream(spark, landing_dir, pattern, max_files)
 
 
 def _latest_of(rows: DataFrame) -> DataFrame:

@@ -106,3 +106,8 @@ def test_deliveries_stream_from_a_table_of_several_files(spark):
     folder = _in_parts(spark, spark.createDataFrame(rows, "path string, line_no int, line string, modified timestamp"), "delivery_lines")
     found = delivery_stream_ingest(spark, folder).collect()
     assert [tuple(r) for r in found] == [(2021, 7, 3, dt.date(2021, 3, 1), 40, 0.0)]
+
+
+def test_snapshot_of_a_table_of_several_files(spark):
+    folder = _in_parts(spark, spark.createDataFrame([r for b in BATCHES for r in b], SCHEMA), "osm_entities")
+    assert {r.id: r.version for r in st.entity_snapshot_upsert(spark, folder).collect()} == {1: 3, 3: 2, 4: 2, 5: 1}
