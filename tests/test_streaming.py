@@ -111,3 +111,10 @@ def test_deliveries_stream_from_a_table_of_several_files(spark):
 def test_snapshot_of_a_table_of_several_files(spark):
     folder = _in_parts(spark, spark.createDataFrame([r for b in BATCHES for r in b], SCHEMA), "osm_entities")
     assert {r.id: r.version for r in st.entity_snapshot_upsert(spark, folder).collect()} == {1: 3, 3: 2, 4: 2, 5: 1}
+
+
+def test_counts_of_a_table_of_several_files(spark):
+    folder = _in_parts(spark, spark.createDataFrame([r for b in BATCHES for r in b], SCHEMA), "osm_entities")
+    zones = spark.createDataFrame([("B", _square(2.0, 46.0, 3.0, 47.0))], f"insee string, geom {geo.GEOMETRY_TYPE.simpleString()}")
+    edits = st.entity_stream(spark, folder, "osm_entities.parquet")
+    assert [tuple(r) for r in st.counts_stream(spark, edits, zones, tempfile.mkdtemp(prefix="cnt-"), buckets=4).collect()] == [("B", 1)]
