@@ -7,6 +7,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from geolake.operators import discovery
 from geolake.operators.catalog import suppression_impact
 from geolake.operators.discovery import keys_and_dependencies
 from geolake.operators.growing_profile import add_deliveries, read_profile
@@ -41,6 +42,18 @@ def test_keys_and_dependencies_equal_brute_force(spark, seed):
     assert {tuple(r) for r in made} == brute_force(names, rows)
 
 
+def test_rows_outside_the_sample_decide(spark, monkeypatch):
+    """Few rows propose; one made-up pair of 3,000 rows breaks a dependency and a key."""
+    monkeypatch.setattr(discovery, "_PROPOSING", 5)
+    checked, check = [], discovery._broken_claims
+    monkeypatch.setattr(discovery, "_broken_claims", lambda rows, claims: checked.extend(claims) or check(rows, claims))
+    rows = [(k, k % 50, k % 50 * 2, k % 7, k % 3, k % 2, 1, k % 11) for k in range(3000)] + [(17, 17, 35, 3, 2, 1, 1, 6)]
+    names = list("abcdefgh")
+    made = keys_and_dependencies(spark.createDataFrame(rows, ", ".join(f"{n} int" for n in names))).collect()
+    assert {tuple(r) for r in made} == brute_force(names, rows)
+    assert len(checked) < 100  # of 256 sets
+
+
 def test_an_empty_table_has_the_empty_key(spark):
     rows = keys_and_dependencies(spark.createDataFrame([], "a int, b int")).collect()
     assert {tuple(r) for r in rows} == {("key", "", "*"), ("dependency", "", "a"), ("dependency", "", "b")}
