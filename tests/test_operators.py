@@ -128,3 +128,15 @@ def test_header_checks_of_files_without_header_or_with_repeated_rows(spark):
     assert len(got) == 7 and cohort.required_fields_from(lines).count() == 7
     assert got[a, "id"] == (True, 1) and got[a, "location"] == (True, 0) and got[a, "last_modification_date"] == (False, 1)
     assert got[b, "id"] == (False, 0) and got[b, "date"] == (False, 0)
+
+
+def test_glossary_links_are_not_grouped(spark):
+    """A made-up term that names a column and lists it too; links outnumber terms and columns."""
+    terms = spark.createDataFrame([("insee", '"insee, nom"'), ("insee", "nom"), ("other", "nom ,")], "nomenclature string, variables_liees string")
+    columns = spark.createDataFrame([("a", "insee"), ("a", "nom"), ("b", "nom"), ("b", "nom"), ("gone", "nom")], "table string, var string")
+    links = cat.glossary_links(terms, columns, spark.createDataFrame([("a",), ("b",)], "table string"), "p")
+    assert sorted(map(tuple, links.collect())) == [
+        ("insee", "p.a.insee", "name"), ("insee", "p.a.nom", "linked"), ("insee", "p.b.nom", "linked"), ("other", "p.a.nom", "linked"), ("other", "p.b.nom", "linked"),
+    ]
+    plan = links._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" not in plan[: plan.index("Join Inner")]
