@@ -104,6 +104,8 @@ def test_exposure_pairs_inside_and_near(spark):
     assert got[1] == 0.0
     assert 2000 < got[2] < 2500
     assert pytest.approx(got[2], rel=0.05) == 0.03 * 111320 * 0.694
+    # Members that lie in one file are spread over several tasks.
+    assert cohort.exposure_pairs(people.coalesce(1), air).rdd.getNumPartitions() > 1
 
 
 def test_exact_quantiles_over_several_tasks(spark):
