@@ -59,6 +59,8 @@ def test_yearly_exposure_counts_each_measurement_once(spark):
     members = spark.createDataFrame([(2021, 1), (2021, 1), (2021, 2)], "year int, id long")
     pairs = spark.createDataFrame(joined, "year int, id long, area_id long, date date, air_quality int, distance_m double")
     assert {tuple(r) for r in cohort.yearly_exposure(members, pairs).collect()} == {(2021, 1, 2, 2, 5.5, 200.0), (2021, 2, 0, 0, None, None)}
+    plan = cohort.yearly_exposure(members, pairs)._jdf.queryExecution().executedPlan().toString()
+    assert "area_id" not in "".join(line for line in plan.splitlines() if "Exchange hashpartitioning" in line)  # all steps share the shuffle by member
 
 
 def test_mixed_texts_equal_single_format_jobs(spark, small_dir):
