@@ -107,6 +107,8 @@ def test_extraction_writes_below_each_output_folder(spark, small_dir, tmp_path):
     frame = spark.createDataFrame(requests, "request_id long, dataset_name string, year int, volunteer_ids array<string>, output_dir string")
     frame.write.parquet(str(tmp_path / "extraction_requests.parquet"))
     rows = cohort.cohort_extraction(spark, str(tmp_path), str(tmp_path / "job")).collect()
+    # Selected rows lie apart by request, so an export reads only its own.
+    assert list((tmp_path / "job" / "selected").glob("request_id=*"))
     assert rows and {(r.request_id, r.id) for r in rows} == {(1, someone.id)}
     written = spark.read.csv(str(tmp_path / "job/exports/out/a/request_1"), header=True)
     assert written.count() == len(rows) and written.columns == ["request_id", "id", "area_id", "date", "air_quality", "distance_m"]
