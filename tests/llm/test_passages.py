@@ -65,6 +65,23 @@ def test_variant_at_the_lowest_key(spark):
     assert {(r.doc_id, r.from_word, r.other_id, r.other_from) for r in got} == shared
 
 
+def test_link_between_a_text_like_the_lowest_key_and_one_unlike_it(spark):
+    # Random words, made up for the test: the middle text is like both others, which are unlike each other.
+    rng = random.Random(11)
+    text = lambda n: [f"w{rng.randint(0, 10**6)}" for _ in range(n)]
+    rows, links = [], set()
+    for k in range(0, 600, 3):
+        passage = text(60)
+        lowest, last = list(passage), list(passage)
+        lowest[20], last[40] = "changed", "changed"
+        rows += [text(9) + lowest + text(9), text(9) + passage + text(9), text(9) + last + text(9)]
+        links |= {(k, k + 1), (k + 1, k), (k + 1, k + 2), (k + 2, k + 1)}
+    docs = spark.createDataFrame([(k, " ".join(r)) for k, r in enumerate(rows)], "doc_id long, text string")
+    got = [(r.doc_id, r.other_id) for r in repeated_passages(docs).collect()]
+    assert set(got) <= links and len(got) == len(set(got))
+    assert len(got) >= 0.98 * len(links)  # one link in 125 of similarity 0.8 meets in no ranking
+
+
 def test_passages_adjacent_in_one_text_and_apart_in_the_other():
     rng = np.random.default_rng(5)
     one, two, more = (rng.integers(0, 2**60, n).astype(np.uint64) for n in (50, 60, 400))
