@@ -8,6 +8,7 @@ from tokenizers import Tokenizer
 
 from geolake.llm.packing import pack_documents
 from geolake.llm.token_counts import count_tokens
+from geolake.llm.tokens import TokenIds, WordEncoder
 
 TEXTS = [
     "The quick brown fox, it's 12 o'clock!",
@@ -78,3 +79,16 @@ def test_packing_nothing_and_repeats(docs, spark, tokenizer_json):
     assert pack_documents(docs.limit(0), content, end_id=2).count() == 0
     twice = spark.createDataFrame([(1, "same text"), (1, "same text")], "doc_id long, text string")
     assert pack_documents(twice, content, end_id=2).count() == 2
+
+
+def test_words_are_encoded_once_whatever_marks_follow(tokenizer_json):
+    encoder = WordEncoder(tokenizer_json("word_bpe_49k.json"))
+    asked, ids = [], encoder.ids
+    encoder.ids = lambda piece, led: asked.append(piece) or ids(piece, led)
+    lookup = TokenIds(encoder)
+    text = "Harbour harbour, HARBOUR### harbour_ quay, quay### Quay_ it's x's, Éa, éa### <|endoftext|> a<|endoftext|>b"
+    assert lookup.encode(text) == np.array(encoder.full(text), "<u4").tobytes()
+    assert len(asked) == len(set(asked)) and {x for x in asked if "arbour" in x or "uay" in x} == {"harbour", "quay"}
+    for mark in map(chr, range(33, 127)):
+        text = f"word{mark} word{mark}' word{mark}{mark}, É{mark}"
+        assert lookup.encode(text) == np.array(encoder.full(text), "<u4").tobytes()
