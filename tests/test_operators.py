@@ -1,6 +1,7 @@
 """Catalog, profiling, cohort and entity operators on small made-up rows."""
 
 import datetime as dt
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -108,6 +109,44 @@ def test_exposure_pairs_inside_and_near(spark):
     assert cohort.exposure_pairs(people.coalesce(1), air).rdd.getNumPartitions() > 1
 
 
+def test_exposure_pairs_keep_repeats_and_are_not_shuffled(spark, monkeypatch):
+    monkeypatch.setattr(cohort, "MEASURED_TOGETHER", 3)
+    ring = [{"x": 3.0, "y": 46.0}, {"x": 3.1, "y": 46.0}, {"x": 3.1, "y": 46.1}, {"x": 3.0, "y": 46.0}]
+    day, later = dt.date(2021, 1, 1), dt.date(2021, 2, 1)
+    measured = [(2021, 9, ring, 40, day), (2021, 9, ring, 40, day), (2021, 9, ring, None, later), (2021, 9, ring, 7, None)]
+    left_out = [(2021, None, ring, 1, day), (None, 9, ring, 2, day), (2021, 8, None, 3, day), (2021, 8, [], 4, day)]
+    air = spark.createDataFrame(measured + left_out, "year int, id long, ring array<struct<x:double,y:double>>, air_quality int, date date")
+    people = [(2021, 1, 3.09, 46.05), (2021, 1, 3.09, 46.05), (2021, None, 3.09, 46.05), (None, 2, 3.09, 46.05), (2021, 3, None, 46.05), (2021, 4, 3.09, None)]
+    people = spark.createDataFrame(people, "year int, id long, lon double, lat double")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        pairs = cohort.exposure_pairs(people, air)
+        got = Counter(tuple(r) for r in pairs.collect())
+        plan = pairs._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    rows = [(9, day, 40, 0.0), (9, day, 40, 0.0), (9, later, None, 0.0), (9, None, 7, 0.0)]
+    assert got == Counter((2021, member, *r) for member in (1, 1, None) for r in rows)
+    final = plan.split("== Initial Plan ==")[0]
+    assert final.count("SortMergeJoin") == 1
+    assert "Exchange" not in final.split("MapInArrow")[0]
+
+
+def test_lines_of_few_files_are_not_shuffled(spark):
+    lines = spark.range(2000).selectExpr("concat('f', id % 2) AS path", "id AS line_no", "repeat(id, 50) AS line", "timestamp_seconds(id % 4) AS modified")
+    lines = lines.union(spark.sql("SELECT NULL, 1L, 'x', timestamp_seconds(9)")).union(spark.sql("SELECT 'f3', 1L, 'x', CAST(NULL AS timestamp)"))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10k")
+    try:
+        latest = cohort.latest_files(lines)
+        assert {r["line_no"] for r in latest.collect()} == {k for k in range(2000) if k % 4 >= 2}
+        plan = latest._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "hashpartitioning" not in plan
+
+
 def test_exact_quantiles_over_several_tasks(spark):
     """Repeats, one hot value, NULLs, negative numbers, a single value and a column without any."""
     rows = [(float(k * 37 % 101 - 50), 7.0 if k % 3 else float(k), None if k else 2.5, None) for k in range(400)]
