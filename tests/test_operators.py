@@ -92,6 +92,37 @@ def test_air_line_rules(spark):
     assert got == [None, "open_ring", "bad_value", "bad_value", "bad_value", "bad_value", "field_count"]
 
 
+def test_air_rings_of_odd_vertices(spark):
+    """A ring is closed if its outer vertices are equal as numbers; a vertex is two numbers with any spaces between."""
+    bodies = {
+        " 3 46 ,3.1\t 46, 3.1 46.1,3.0 46.": (None, [(3.0, 46.0), (3.1, 46.0), (3.1, 46.1), (3.0, 46.0)]),
+        "0 0, 1 0, 1 1, -0 .0": (None, [(0.0, 0.0), (1.0, 0.0), (1.0, 1.0), (-0.0, 0.0)]),
+        "3 46, 3.1 46, 3.1 46.1, 3 46.5": ("open_ring", [(3.0, 46.0), (3.1, 46.0), (3.1, 46.1), (3.0, 46.5)]),
+        "3 46": ("open_ring", [(3.0, 46.0)]),
+        "3 46, 3.1 46, x 46.1, 3 46": ("bad_location", None),
+        "3 46, 3.1 46 7, 3 46.1, 3 46": ("bad_location", None),
+        "3 46, 3.1 46, 3 46.1, 3 46,": ("bad_location", None),
+        "": ("bad_location", None),
+    }
+    df = spark.createDataFrame([(f"1,Polygon(({body})),30,01/01/2021", body) for body in bodies] + [(None, None)], "t string, body string")
+    got = {r["body"]: r["p"] for r in df.select("body", cohort.parse_air_line(F.col("t")).alias("p")).collect()}
+    assert got.pop(None)["ring"] is None
+    assert {b: (p["rule"], p["ring"] and [tuple(v) for v in p["ring"]]) for b, p in got.items()} == bodies
+
+
+def test_air_lines_of_one_file_are_parsed_by_several_tasks(spark, tmp_path):
+    line = "concat(id, ',POLYGON ((3 46, 3.1 46, 3.1 46.1, 3 46)),30,01/01/2021')"
+    lines = spark.range(0, 400, 1, 1).selectExpr("'incoming/air/air_2021_0.csv' AS path", "CAST(id AS int) AS line_no", f"{line} AS line", "timestamp_seconds(0) AS modified")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # 400 lines would fit one task
+    try:
+        checked = cohort.Deliveries(spark, lines, str(tmp_path)).checked("air")
+        sizes = [r["count"] for r in checked.groupBy(F.input_file_name()).count().collect()]
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert sum(sizes) == 399
+    assert max(sizes) < 200
+
+
 def test_exposure_pairs_inside_and_near(spark):
     ring = [{"x": 3.0, "y": 46.0}, {"x": 3.1, "y": 46.0}, {"x": 3.1, "y": 46.1}, {"x": 3.0, "y": 46.1}, {"x": 3.0, "y": 46.0}]
     air = spark.createDataFrame([(2021, 9, ring, 40, dt.date(2021, 1, 1))], "year int, id long, ring array<struct<x:double,y:double>>, air_quality int, date date")
