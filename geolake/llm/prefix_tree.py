@@ -165,7 +165,7 @@ def prefix_tree(turns: DataFrame, conversations: DataFrame | None = None) -> tup
     both are empty.
     """
     prefixes = stored(_prefixes(turns), "tree-prefixes")
-    ids = turns.select("conv_id") if conversations is None else turns.select("conv_id").union(conversations.select("conv_id").filter("conv_id IS NOT NULL"))
+    ids = prefixes.select("conv_id") if conversations is None else prefixes.select("conv_id").union(conversations.select("conv_id").filter("conv_id IS NOT NULL"))
     ids = stored(ids.distinct(), "tree-conversations")
     root = ids.agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("many"))
     low = root.first().conv_id

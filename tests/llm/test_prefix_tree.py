@@ -63,6 +63,21 @@ def test_without_turns(spark):
     assert tree(spark, {4: [], 7: []}) == ({(4, 0): (None, 2, 0, 1, 0)}, [(4, 0, 4), (4, 0, 7)])
 
 
+def test_turns_are_computed_for_prefixes_only(spark):
+    made = spark.createDataFrame([(c, k, "user", f"made up {k % c}") for c in (1, 2, 3) for k in range(1, 11)], "conv_id long, position long, role string, text string")
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    nodes, ends = prefix_tree(made.mapInArrow(counted, made.schema))
+    assert nodes.count() > 0
+    assert ends.count() > 0
+    assert seen.value <= 2 * made.count()  # for hashes of single turns and of whole stretches
+
+
 def test_turns_are_numbered_in_order_over_all_tasks(spark):
     rows = [(1, k, "user", f"t{k}", "x") for k in range(500)] + [(2, None, None, None, "x"), (2, None, "a", "b", "x"), (2, 5, "a", None, "x"), (2, 5, "a", None, "x"), (None, 1, "a", "b", "x")]
     made = number_turns(spark.createDataFrame(rows, TURNS).repartition(7)).collect()
